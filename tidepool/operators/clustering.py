@@ -42,8 +42,9 @@ def hashed_term_counts(texts: DataFrame, id_col: str = "line_id",
     leaves at most one row per (text, bucket) before the shuffle.
     """
     exploded = texts.select(id_col, F.explode(bigram_buckets(F.col("text"), num_features))
-                            .cast("int").alias("bucket"))
-    return exploded.groupBy(id_col, "bucket").agg(F.count(F.lit(1)).alias("n"))
+                            .alias("bucket"))
+    return (exploded.groupBy(id_col, "bucket").agg(F.count(F.lit(1)).alias("n"))
+            .select(id_col, F.col("bucket").cast("int").alias("bucket"), "n"))
 
 
 def _bucket_counter(num_features: int):

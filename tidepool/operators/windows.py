@@ -47,17 +47,24 @@ def sliding_counts(df: DataFrame, ts: str, key: str, length: str, slide: str) ->
         counted = df.groupBy(window_column(F.col(ts), length, slide).alias("window"), key) \
             .agg(F.count(F.lit(1)).alias("n"))
         return flatten_window(counted)
-    per_step = (df.groupBy(floor_to(F.col(ts), slide_s).alias("_step"), key)
-                .agg(F.count(F.lit(1)).alias("_c")))
+    per_step = (df.groupBy(floor_to(F.col(ts), slide_s).alias("step_start"), key)
+                .agg(F.count(F.lit(1)).alias("n")))
+    return steps_to_windows(per_step, key, length, slide)
+
+
+def steps_to_windows(per_step: DataFrame, key: str, length: str, slide: str) -> DataFrame:
+    """Sum per-step counts (``step_start``, key, ``n``) into the sliding
+    windows holding each step; the length must be a multiple of the slide."""
+    length_s, slide_s = seconds(length), seconds(slide)
     steps_back = F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))
     expanded = per_step.select(
-        key, "_c",
+        key, F.col("n").alias("_c"),
         F.explode(F.transform(
             steps_back,
-            lambda i: F.timestamp_micros(F.unix_micros(F.col("_step")) - i * F.lit(slide_s * 1_000_000))
+            lambda i: F.timestamp_micros(F.unix_micros(F.col("step_start")) - i * F.lit(slide_s * 1_000_000))
         )).alias("window_start"))
     return (expanded.groupBy("window_start", key)
-            .agg(F.sum("_c").alias("n"))
+            .agg(F.sum("_c").cast("long").alias("n"))
             .select("window_start",
                     F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * 1_000_000))
                     .alias("window_end"),

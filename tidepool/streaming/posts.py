@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 from tidepool import sinks
 from tidepool.operators import social as so
+from tidepool.operators.windows import steps_to_windows
 from tidepool.plans.sentiment import enrich
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.streaming.runner import each_batch, latest_per_key, read_batches, start
+from tidepool.streaming.runner import (each_batch, latest_per_key, read_batches, start,
+                                       use_rocksdb_state)
 
 ENRICHED_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("user", T.StringType()),
@@ -20,9 +22,9 @@ ENRICHED_SCHEMA = T.StructType([
     T.StructField("retweet", T.IntegerType()), T.StructField("sentiment", T.StringType()),
 ])
 
-WINDOW_COUNT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("tag", T.StringType()), T.StructField("n", T.LongType()),
+STEP_COUNT_SCHEMA = T.StructType([
+    T.StructField("step_start", T.TimestampType()), T.StructField("tag", T.StringType()),
+    T.StructField("n", T.LongType()),
 ])
 
 
@@ -41,33 +43,36 @@ def post_sentiment_stream(posts: DataFrame, lexicon: DataFrame, output: str, che
 
 
 def trending_tags_stream(posts: DataFrame, output: str, checkpoint: str,
-                         length: str = "300 seconds", slide: str = "1 second",
-                         allowed_lateness: str = "10 minutes", k: int = 10,
+                         slide: str = "1 second", allowed_lateness: str = "10 minutes",
                          preview_rows: int = 0, trigger: str | None = None):
-    """Hashtag counts per sliding arrival window, kept as stream state.
-
-    Update mode emits only the (window, tag) counts a batch changed, so an
-    expired tag never shows up with a zero count; the watermark lets Spark
-    drop state of windows that can no longer change.
+    """Hashtag counts per slide step (one second by default), kept as stream
+    state and written as they change.
+
+    The state holds one count per (step, tag); every sliding window is a sum
+    of its steps, so state is length/slide times smaller than keeping each
+    window.  Counts only grow, so an expired tag never shows a zero count,
+    and the watermark lets Spark drop the state of steps that can no longer
+    change.  ``read_trending_tags`` turns the written steps into windows.
     """
+    use_rocksdb_state(posts.sparkSession)
     tokens = so.hashtag_tokens(posts.withWatermark("received_at", allowed_lateness))
-    counts = (tokens.groupBy(F.window("received_at", length, slide).alias("window"), "tag")
+    counts = (tokens.groupBy(F.window("received_at", slide).alias("step"), "tag")
               .agg(F.count(F.lit(1)).alias("n")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        flat = df.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "tag", "n")
-        sinks.write_batch(flat, output, batch_id)
+        steps = df.select(F.col("step.start").alias("step_start"), "tag", "n")
+        sinks.write_batch(steps, output, batch_id)
         if preview_rows:
-            sinks.preview(so.trending_tags(flat, k).orderBy("window_start", "rank"), preview_rows)
+            sinks.preview(steps.orderBy(F.desc("n"), "tag"), preview_rows)
     return start(counts.writeStream.outputMode("update").foreachBatch(each_batch(batch)),
                  checkpoint, trigger)
 
 
-def read_trending_tags(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
-    """Top-k tags per window from the latest counts the stream wrote."""
-    changes = read_batches(spark, output, WINDOW_COUNT_SCHEMA)
-    return so.trending_tags(latest_per_key(changes, ["window_start", "window_end", "tag"]), k)
+def read_trending_tags(spark: SparkSession, output: str, length: str = "300 seconds",
+                       slide: str = "1 second", k: int = 10) -> DataFrame:
+    """Top-k tags per sliding window from the latest step counts written."""
+    steps = latest_per_key(read_batches(spark, output, STEP_COUNT_SCHEMA), ["step_start", "tag"])
+    return so.trending_tags(steps_to_windows(steps, "tag", length, slide), k)
 
 
 def run_post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

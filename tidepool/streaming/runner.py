@@ -34,6 +34,16 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     return query
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB (on local disk, checkpointed to the shared
+    folder) rather than on the JVM heap; windowed counts can outgrow memory.
+    Takes effect for queries whose checkpoint is new."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so empty batches write nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:
