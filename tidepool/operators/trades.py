@@ -51,13 +51,18 @@ def classify_trade_lines(lines: DataFrame, ts_format: str = TRADE_TS_FORMAT) ->
     reason = (F.when(F.col("_n_fields") < 8, F.lit(TOO_FEW_FIELDS))
               .when(F.col("symbol") == "", F.lit(EMPTY_SYMBOL))
               .when(any_bad, F.lit(BAD_NUMBER)))
-    return parsed.select(
-        *lines.columns,
+    out = [*lines.columns, *FIELDS, *[f"{name}_text" for name in NUMBER_FIELDS], "trade_ts", "reason"]
+    row = F.struct(
+        *[F.col(c) for c in lines.columns],
         *FIELDS,
         *[F.col(f"_{name}").alias(f"{name}_text") for name in NUMBER_FIELDS],
         parse_trade_ts(F.col("trade_date"), F.col("trade_time"), ts_format).alias("trade_ts"),
         reason.alias("reason"),
     )
+    # The parsed row comes out of a one-row generator.  Filters on its
+    # columns (valid or rejected) then run on the computed values instead of
+    # being pushed below and re-evaluating every trim and number check.
+    return parsed.select(F.inline(F.array(row))).select(*out)
 
 
 def valid_trades(classified: DataFrame, strict: bool = False) -> DataFrame:
