@@ -120,22 +120,29 @@ def centers_table(centers: list[list[float]], texts: DataFrame,
             .select("cluster", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "center"))
 
 
+def _nearest_center(centers: list[list[float]], num_features: int):
+    matrix = np.asarray(centers, dtype=np.float64)
+
+    @F.pandas_udf(T.IntegerType())
+    def nearest(buckets: pd.Series) -> pd.Series:
+        x = np.zeros((len(buckets), num_features))
+        for row, b in enumerate(buckets):
+            if b is not None and len(b):
+                x[row] = np.bincount(np.asarray(b, dtype=np.int64), minlength=num_features)
+        dist = np.stack([((x - c) ** 2).sum(axis=1) for c in matrix], axis=1)
+        return pd.Series(np.argmin(dist, axis=1).astype(np.int32))
+    return nearest
+
+
 def assign_nearest(df: DataFrame, centers: list[list[float]], num_features: int = NUM_FEATURES,
                    text_col: str = "text") -> DataFrame:
     """Add ``cluster``: the center at the smallest squared Euclidean distance,
     ties to the lowest cluster number.
 
-    The centers are model-sized (k x features numbers, independent of the
-    data) and travel with the plan as a constant, like a model's weights.
+    Bucket numbers come from the JVM; a vectorised helper counts them and
+    compares each batch of rows with the k centers.  The centers are
+    model-sized (k x features numbers, independent of the data) and travel
+    with the task like a model's weights.
     """
-    feats = df.withColumn("_x", bucket_count_array(F.col(text_col), num_features))
-    dists = [
-        F.struct(
-            F.aggregate(F.zip_with("_x", F.array(*[F.lit(v) for v in center]),
-                                   lambda a, b: (a - b) * (a - b)),
-                        F.lit(0.0), lambda acc, v: acc + v).alias("d"),
-            F.lit(i).alias("cluster"))
-        for i, center in enumerate(centers)
-    ]
-    best = F.array_min(F.array(*dists))["cluster"]
-    return feats.withColumn("cluster", best.cast("int")).drop("_x")
+    nearest = _nearest_center(centers, num_features)
+    return df.withColumn("cluster", nearest(bigram_buckets(F.col(text_col), num_features)))
