@@ -92,9 +92,29 @@ def sentiment_label(score: Column) -> Column:
 
 def detect_sentiment(posts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label each post end to end: sentences, lexicon classes, length-weighted
-    mean, band name.  ``posts`` must hold one row per post_id."""
-    ids = posts.select("post_id", *keep)
-    scores = score_sentences(split_sentences(posts), lexicon)
-    rolled = with_rollups(ids, sentence_rollups(scores))
-    return rolled.select("post_id", *keep, "weighted_score",
-                         sentiment_label(F.col("weighted_score")).alias("label"))
+    mean, band name.  ``posts`` must hold one row per post_id.
+
+    Sentences are exploded with an outer generator, so a post without
+    sentences stays as one empty row and no join back to the posts is
+    needed; once posts are partitioned by post_id, the per-sentence and
+    per-post sums run without another shuffle.
+    """
+    sent = posts.select("post_id", *keep,
+                        F.posexplode_outer(sentences(F.col("text"))).alias("position", "sentence"))
+    tokens = sent.select("post_id", *keep, F.col("position").cast("int").alias("position"),
+                         F.length("sentence").cast("int").alias("length"),
+                         F.explode_outer(letter_tokens(F.col("sentence"))).alias("token"))
+    weighted = tokens.join(lexicon.select("token", "weight"), "token", "left")
+    per_sentence = (weighted.groupBy("post_id", *keep, "position", "length")
+                    .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("_sum"))
+                    .withColumn("score", F.when(F.col("position").isNotNull(),
+                                                clamp_class(F.col("_sum")))))
+    per_post = per_sentence.groupBy("post_id", *keep).agg(
+        F.count("position").alias("_n"),
+        F.try_divide(F.sum(F.col("score") * F.col("length")).cast("double"),
+                     F.sum(F.when(F.col("position").isNotNull(), F.col("length"))).cast("double"))
+        .alias("_w"))
+    score = (F.when(F.col("_n") == 0, F.lit(-1.0))
+             .otherwise(F.coalesce(F.col("_w"), F.lit(float("nan")))))
+    return per_post.select("post_id", *keep, score.alias("weighted_score"),
+                           sentiment_label(score).alias("label"))
