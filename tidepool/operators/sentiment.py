@@ -19,9 +19,13 @@ NOT_UNDERSTOOD = "NOT_UNDERSTOOD"
 BAND_LABELS = ["VERY_NEGATIVE", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIVE"]
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Posts delivered more than once are identical; keep one row per post_id."""
-    return posts.dropDuplicates(["post_id"])
+def distinct_posts(posts: DataFrame, columns: tuple[str, ...] = ("post_id", "text")) -> DataFrame:
+    """Posts delivered more than once are identical; keep one row per post_id.
+
+    Rows are hash-partitioned by post_id and then deduplicated on the needed
+    columns; later per-sentence and per-post steps reuse that partitioning.
+    """
+    return posts.select(*columns).repartition("post_id").dropDuplicates()
 
 
 def split_sentences(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

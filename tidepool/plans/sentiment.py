@@ -24,7 +24,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_posts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct post with roll-ups of the given sentence scores."""
-    posts = se.distinct_posts(_posts(spark, data_dir)).select("post_id", *keep)
+    posts = se.distinct_posts(_posts(spark, data_dir), ("post_id", *keep))
     rollups = se.sentence_rollups(read_table(spark, data_dir, "sentence_scores"))
     return se.with_rollups(posts, rollups)
 
