@@ -105,11 +105,22 @@ def vocabulary(frequent: list[tuple[bytes, int]], class_totals: dict[int, tuple[
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Summarise a saved table of token counts; the driver receives at most 200,000 words and the class totals."""
-    frequent = counts.orderBy(F.desc("n"), "token").limit(CACHED_WORDS).collect()
+    """Summarise a saved table of token counts.
+
+    The driver receives the class totals and at most 200,000 words: those with
+    counts from a level on that a small histogram of all counts gives.
+    """
+    level = F.floor(F.log2(F.col("n") + 1) * 64)
+    held, least = 0, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > CACHED_WORDS:
+            least = row["level"] + 1
+            break
+    frequent = counts.where(level >= least).toPandas().sort_values(["n", "token"], ascending=[False, True])
     ending = F.crc32(F.expr("substring(token, -2, 2)")) % N_CLASSES + N_WORDS
     totals = counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
-    return vocabulary([(bytes(row["token"]), row["n"]) for row in frequent],
+    return vocabulary(list(zip(map(bytes, frequent["token"]), frequent["n"].tolist())),
                       {row["class"]: (row["n"], row["distinct"]) for row in totals})
 
 
