@@ -45,9 +45,9 @@ def test_event_time_windows_update_with_late_rows(spark, data_root, scratch):
     landing = os.path.join(scratch, "landing")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     land(source.where(F.col("line_id") % 2 == 0), landing, "trade_lines", 1)
-    ts.window_partials_stream(stream_table(spark, landing, "trade_lines"), "trade_ts", out, ckpt)
+    ts.window_partials_stream(stream_table(spark, landing, "trade_lines"), "trade_ts", out, os.path.join(scratch, "bad"), ckpt)
     land(source.where(F.col("line_id") % 2 == 1), landing, "trade_lines", 2)
-    ts.window_partials_stream(stream_table(spark, landing, "trade_lines"), "trade_ts", out, ckpt)
+    ts.window_partials_stream(stream_table(spark, landing, "trade_lines"), "trade_ts", out, os.path.join(scratch, "bad"), ckpt)
     got = ts.with_companies_at_window_end(ts.read_window_partials(spark, out),
                                           read_table(spark, folder, "company_lines"))
     from tidepool.plans.trades import EVENT_TIME_COMPANY_STATS_SQL
@@ -61,9 +61,40 @@ def test_trending_tags_stream_resumes(spark, data_root, scratch):
     landing = os.path.join(scratch, "landing")
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     land(source.where(F.col("received_at") <= F.lit(cut)), landing, "posts", 1)
-    ps.trending_tags_stream(stream_table(spark, landing, "posts"), out, ckpt)
+    ps.trending_tags_stream(stream_table(spark, landing, "posts"), out, os.path.join(scratch, "top"), ckpt)
     land(source.where(F.col("received_at") > F.lit(cut)), landing, "posts", 2)
-    ps.trending_tags_stream(stream_table(spark, landing, "posts"), out, ckpt)
+    ps.trending_tags_stream(stream_table(spark, landing, "posts"), out, os.path.join(scratch, "top"), ckpt)
     got = ps.read_trending_tags(spark, out)
     want = so.trending_tags(so.window_tag_counts(so.hashtag_tokens(source)))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_windows_count_files_in_any_order_from_table_folders(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    source = read_table(spark, folder, "trade_lines")
+    cut = F.lit(source.select(F.expr("percentile_approx(arrived_at, 0.5)")).first()[0])
+    landing = os.path.join(scratch, "landing")
+    out, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
+    for part, rows in ((1, source.where(F.col("arrived_at") > cut)), (2, source.where(F.col("arrived_at") <= cut))):
+        rows.repartition(3).write.parquet(os.path.join(landing, f"trade_lines_{part}.parquet"))
+        ts.window_partials_stream(stream_table(spark, landing, "trade_lines"), "arrived_at", out, bad, ckpt)
+    got = tr.volume_stats(ts.read_window_partials(spark, out), ["window_start", "window_end", "symbol", "trade_date"])
+    from tidepool.plans.trades import WINDOW_TRADE_STATS_SQL
+    assert_same_rows(got, WINDOW_TRADE_STATS_SQL, folder)
+    assert read_batches(spark, bad, ts.REJECT_SCHEMA).count() == tr.trade_line_rejects(source).count()
+
+
+def test_trending_tags_late_posts_and_live_ranks(spark, data_root, scratch):
+    source = read_table(spark, os.path.join(data_root, "sf0.001"), "posts")
+    cut = F.lit(source.select(F.expr("percentile_approx(received_at, 0.5)")).first()[0])
+    landing = os.path.join(scratch, "landing")
+    out, top, ckpt = (os.path.join(scratch, n) for n in ("out", "top", "ckpt"))
+    for part, rows in ((1, source.where(F.col("received_at") > cut)), (2, source.where(F.col("received_at") <= cut))):
+        rows.repartition(2).write.parquet(os.path.join(landing, f"posts_{part}.parquet"))
+        ps.trending_tags_stream(stream_table(spark, landing, "posts"), out, top, ckpt)
+    want = so.trending_tags(so.window_tag_counts(so.hashtag_tokens(source)))
+    assert sorted(ps.read_trending_tags(spark, out).collect()) == sorted(want.collect())
+    live = spark.read.parquet(top)
+    newest = live.groupBy("window_start", "rank").agg(F.max_by(F.struct("tag", "n"), "batch_id").alias("v"))
+    assert sorted(newest.select("window_start", "rank", "v.*").collect()) == sorted(
+        want.select("window_start", "rank", "tag", "n").collect())

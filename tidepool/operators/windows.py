@@ -54,18 +54,21 @@ def sliding_counts(df: DataFrame, ts: str, key: str, length: str, slide: str) ->
 
 def steps_to_windows(per_step: DataFrame, key: str, length: str, slide: str) -> DataFrame:
     """Sum per-step counts (``step_start``, key, ``n``) into the sliding
-    windows holding each step; the length must be a multiple of the slide."""
+    windows holding each step; the length must be a multiple of the slide.
+
+    Windows are grouped into blocks of about an hour by their start.  A count
+    moves once to each of the one or two blocks that use it and is only copied
+    into windows there, so the shuffle carries counts, not copies.
+    """
     length_s, slide_s = seconds(length), seconds(slide)
-    steps_back = F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))
-    expanded = per_step.select(
-        key, F.col("n").alias("_c"),
-        F.explode(F.transform(
-            steps_back,
-            lambda i: F.timestamp_micros(F.unix_micros(F.col("step_start")) - i * F.lit(slide_s * 1_000_000))
-        )).alias("window_start"))
-    return (expanded.groupBy("window_start", key)
+    block_s = slide_s * -(-3600 // slide_s)
+    step = F.unix_seconds("step_start")
+    blocks = F.sequence(F.floor((step - (length_s - slide_s)) / block_s), F.floor(step / block_s))
+    placed = per_step.select(key, F.col("n").alias("_c"), step.alias("_step"), F.explode(blocks).alias("block")).repartition("block")
+    first = F.greatest(F.col("_step") - (length_s - slide_s), F.col("block") * block_s)
+    last = F.least(F.col("_step"), (F.col("block") + 1) * block_s - slide_s)
+    expanded = placed.select("block", key, "_c", F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("_start"))
+    return (expanded.groupBy("block", "_start", key)
             .agg(F.sum("_c").cast("long").alias("n"))
-            .select("window_start",
-                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * 1_000_000))
-                    .alias("window_end"),
-                    key, "n"))
+            .select(F.timestamp_seconds("_start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_start") + length_s).alias("window_end"), key, "n"))

@@ -124,11 +124,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the landed files of one table as a stream, with its declared schema.
 
-    A landing folder for ``name`` holds files named ``name*.parquet``; each
-    new file is picked up once, and progress lives in the query checkpoint.
+    What lands for ``name`` is called ``name*.parquet``: single files, or
+    folders of part files as Spark writes them.  Each new file is picked up
+    once, and progress lives in the query checkpoint.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

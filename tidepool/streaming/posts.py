@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool import sinks
+from tidepool.functions.time import floor_to, seconds
 from tidepool.operators import social as so
 from tidepool.operators.windows import steps_to_windows
 from tidepool.plans.sentiment import enrich
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.streaming.runner import (each_batch, latest_per_key, read_batches, start,
-                                       use_rocksdb_state)
+from tidepool.streaming.runner import each_batch, read_batches, start
 
 ENRICHED_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("user", T.StringType()),
@@ -42,37 +42,48 @@ def post_sentiment_stream(posts: DataFrame, lexicon: DataFrame, output: str, che
     return start(posts.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
 
 
-def trending_tags_stream(posts: DataFrame, output: str, checkpoint: str,
-                         slide: str = "1 second", allowed_lateness: str = "10 minutes",
+def trending_tags_stream(posts: DataFrame, output: str, top: str, checkpoint: str,
+                         length: str = "300 seconds", slide: str = "1 second", k: int = 10,
                          preview_rows: int = 0, trigger: str | None = None):
-    """Hashtag counts per slide step (one second by default), kept as stream
-    state and written as they change.
-
-    The state holds one count per (step, tag); every sliding window is a sum
-    of its steps, so state is length/slide times smaller than keeping each
-    window.  Counts only grow, so an expired tag never shows a zero count,
-    and the watermark lets Spark drop the state of steps that can no longer
-    change.  ``read_trending_tags`` turns the written steps into windows.
-    """
-    use_rocksdb_state(posts.sparkSession)
-    tokens = so.hashtag_tokens(posts.withWatermark("received_at", allowed_lateness))
-    counts = (tokens.groupBy(F.window("received_at", slide).alias("step"), "tag")
-              .agg(F.count(F.lit(1)).alias("n")))
+    """Hashtag counts per slide step of every batch, and the top tags as they stand.
 
+    Each batch writes its own counts per (step, tag) to ``output``; a step's
+    count is the sum over all batches, so posts count in whatever order they
+    arrive.  The batch then ranks every window that it touched and writes the
+    top ``k`` tags to ``top``.  ``preview_rows`` also prints the newest of them.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        steps = df.select(F.col("step.start").alias("step_start"), "tag", "n")
-        sinks.write_batch(steps, output, batch_id)
+        spark = df.sparkSession
+        sinks.write_batch(so.hashtag_tokens(df).groupBy(
+            floor_to(F.col("received_at"), seconds(slide)).alias("step_start"), "tag").agg(
+                F.count(F.lit(1)).alias("n")), output, batch_id)
+        written = read_batches(spark, output, STEP_COUNT_SCHEMA)
+        span = F.expr(f"INTERVAL {seconds(length)} SECONDS")
+        first, last = written.where(F.col("batch_id") == batch_id).agg(
+            F.min("step_start") - span, F.max("step_start") + span).first()
+        if first is None:
+            return
+        around = written.where(F.col("step_start").between(F.lit(first), F.lit(last)))
+        touched = (F.col("window_start") > F.lit(first)) & (F.col("window_start") <= F.lit(last) - span)
+        ranked = top_of_windows(around, length, slide, k, touched)
+        sinks.write_batch(ranked, top, batch_id)
         if preview_rows:
-            sinks.preview(steps.orderBy(F.desc("n"), "tag"), preview_rows)
-    return start(counts.writeStream.outputMode("update").foreachBatch(each_batch(batch)),
-                 checkpoint, trigger)
+            sinks.preview(ranked.orderBy(F.desc("window_start"), "rank"), preview_rows)
+    return start(posts.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
+
+
+def top_of_windows(steps: DataFrame, length: str = "300 seconds", slide: str = "1 second", k: int = 10,
+                   only: Column | None = None) -> DataFrame:
+    """Top-k tags per sliding window from the step counts of several batches."""
+    summed = steps.groupBy("step_start", "tag").agg(F.sum("n").alias("n"))
+    windows = steps_to_windows(summed, "tag", length, slide)
+    return so.trending_tags(windows if only is None else windows.where(only), k)
 
 
 def read_trending_tags(spark: SparkSession, output: str, length: str = "300 seconds",
                        slide: str = "1 second", k: int = 10) -> DataFrame:
-    """Top-k tags per sliding window from the latest step counts written."""
-    steps = latest_per_key(read_batches(spark, output, STEP_COUNT_SCHEMA), ["step_start", "tag"])
-    return so.trending_tags(steps_to_windows(steps, "tag", length, slide), k)
+    """Top-k tags of every sliding window over all batches written so far."""
+    return top_of_windows(read_batches(spark, output, STEP_COUNT_SCHEMA), length, slide, k)
 
 
 def run_post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +101,5 @@ def run_trending_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_run_dir(spark, "trending_tags_stream")
     trending_tags_stream(stream_table(spark, data_dir, "posts"), f"{root}/output",
-                         f"{root}/checkpoint")
+                         f"{root}/top", f"{root}/checkpoint")
     return read_trending_tags(spark, f"{root}/output")

@@ -34,16 +34,6 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     return query
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep stream state in RocksDB (on local disk, checkpointed to the shared
-    folder) rather than on the JVM heap; windowed counts can outgrow memory.
-    Takes effect for queries whose checkpoint is new."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so empty batches write nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -64,13 +54,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str
         if fmt == "json":
             return reader.option("timestampFormat", sinks.TS_FORMAT).json(root)
         return reader.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-
-
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """From update-mode output written batch by batch, the last version of
-    each key (the row written by the highest batch)."""
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, "_v.*")
