@@ -98,3 +98,18 @@ def test_revision_in_force(spark):
                                    (datetime(2026, 2, 1),)], "at timestamp")
     got = sorted((r.at.day, r.revision) for r in co.in_force_at(probe, F.col("at"), co.revisions(clines)).collect())
     assert got == [(2, 1), (6, 2)]
+
+
+def test_trims_and_plans(spark):
+    from tidepool.functions.text import trim_low
+    texts = spark.createDataFrame([("a \u0085",), (" \ta b\n",)], "t string")
+    assert [r[0] for r in texts.select(trim_low(F.col("t"))).collect()] == ["a \u0085", "a b"]
+
+
+def test_trade_statistics_read_only_the_line(spark, data_root):
+    from tidepool.plans import trades as jobs
+    folder = f"{data_root}/sf0.001"
+    plan = jobs.trade_stats(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan
+    plan = jobs.join_refreshed_companies(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

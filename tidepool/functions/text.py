@@ -19,7 +19,7 @@ SENTENCE_END = ".!?"
 
 def trim_low(col: Column) -> Column:
     """Strip characters at or below U+0020 from both ends."""
-    return F.regexp_replace(col, F.lit(f"^{_LOW}+|{_LOW}+$"), F.lit(""))
+    return F.regexp_replace(col, F.lit(f"^{_LOW}+|{_LOW}+\\z"), F.lit(""))
 
 
 def split_fields(col: Column, delimiter: str = ",") -> Column:

@@ -76,7 +76,14 @@ def join_companies(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 def join_revision_in_force(trades: DataFrame, companies: DataFrame, company_lines: DataFrame,
                            ts: Column) -> DataFrame:
-    """Each trade joined to the company rows of the revision in force at ``ts``."""
-    tagged = in_force_at(trades, ts, revisions(company_lines))
-    return tagged.join(companies.select("revision", "symbol", "full_name"),
-                       ["revision", "symbol"], "inner")
+    """Each trade joined to the company rows of the revision in force at ``ts``.
+
+    Company rows carry the time span of their revision, so the join runs on
+    the symbol and checks the span on what matches.
+    """
+    dated = companies.select("revision", "symbol", "full_name").join(revisions(company_lines), "revision")
+    moment = trades.withColumn("_at", ts)
+    in_span = (F.col("_at") >= F.col("valid_from")) & (
+        F.col("valid_until").isNull() | (F.col("_at") < F.col("valid_until")))
+    return (moment.join(dated.withColumnRenamed("symbol", "_symbol"), (F.col("symbol") == F.col("_symbol")) & in_span)
+            .drop("_at", "_symbol", "valid_from", "valid_until"))

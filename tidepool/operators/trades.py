@@ -7,7 +7,7 @@ stays inside whole-stage code generation and works on streams unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import field_at, split_fields, to_double, trim_low
@@ -53,7 +53,6 @@ def classify_trade_lines(lines: DataFrame, ts_format: str = TRADE_TS_FORMAT) ->
               .when(any_bad, F.lit(BAD_NUMBER)))
     out = [*lines.columns, *FIELDS, *[f"{name}_text" for name in NUMBER_FIELDS], "trade_ts", "reason"]
     row = F.struct(
-        *[F.col(c) for c in lines.columns],
         *FIELDS,
         *[F.col(f"_{name}").alias(f"{name}_text") for name in NUMBER_FIELDS],
         parse_trade_ts(F.col("trade_date"), F.col("trade_time"), ts_format).alias("trade_ts"),
@@ -61,8 +60,9 @@ def classify_trade_lines(lines: DataFrame, ts_format: str = TRADE_TS_FORMAT) ->
     )
     # The parsed row comes out of a one-row generator.  Filters on its
     # columns (valid or rejected) then run on the computed values instead of
-    # being pushed below and re-evaluating every trim and number check.
-    return parsed.select(F.inline(F.array(row))).select(*out)
+    # being pushed below and re-evaluating every trim and number check.  Input
+    # columns stay outside it, so a job that ignores them does not read them.
+    return parsed.select(*lines.columns, F.inline(F.array(row))).select(*out)
 
 
 def valid_trades(classified: DataFrame, strict: bool = False) -> DataFrame:
@@ -179,3 +179,50 @@ def with_batch_start(df: DataFrame, ts_col: str, batch_seconds: int,
                      name: str = "batch_start") -> DataFrame:
     """Tag rows with the start of their arrival batch."""
     return df.withColumn(name, floor_to(F.col(ts_col), batch_seconds))
+
+
+def _finite(column: str) -> Column:
+    return ~F.isnan(column) & (F.abs(column) != float("inf"))
+
+
+def symbol_daily_vwap(trades: DataFrame) -> DataFrame:
+    """Volume-weighted mean sell price per symbol and trade date.
+
+    Trades without a finite price and a finite volume above 0 carry no weight.
+    """
+    weighed = trades.where(_finite("sell") & _finite("volume") & (F.col("volume") > 0))
+    return (weighed.groupBy("symbol", "trade_date")
+            .agg((F.sum(F.col("sell") * F.col("volume")) / F.sum("volume")).alias("vwap"),
+                 F.sum("volume").alias("volume")))
+
+
+def symbol_late_share(trades: DataFrame, max_lag_seconds: float = 3600) -> DataFrame:
+    """How many trades landed late per symbol and trade date; trades without a time are left out."""
+    late = lag_seconds(F.col("arrived_at"), F.col("trade_ts")) > F.lit(float(max_lag_seconds))
+    return (trades.where(F.col("trade_ts").isNotNull()).groupBy("symbol", "trade_date")
+            .agg(F.count(F.lit(1)).alias("trades"), F.count_if(late).alias("late_trades"))
+            .withColumn("late_share", F.col("late_trades") / F.col("trades")))
+
+
+def symbol_daily_bars(trades: DataFrame) -> DataFrame:
+    """First, highest, lowest and last sell price per symbol and day, with the last one of the day before.
+
+    Trades of the same minute follow their line numbers.
+    """
+    moment = F.struct("trade_ts", "line_id")
+    bars = (trades.where(F.col("trade_ts").isNotNull() & _finite("sell") & _finite("volume"))
+            .groupBy("symbol", F.to_date("trade_ts").alias("day"))
+            .agg(F.min_by("sell", moment).alias("open"), F.max("sell").alias("high"), F.min("sell").alias("low"),
+                 F.max_by("sell", moment).alias("close"), F.sum("volume").alias("volume")))
+    return bars.withColumn("prior_close", F.lag("close").over(Window.partitionBy("symbol").orderBy("day")))
+
+
+def trade_ledger(trades: DataFrame) -> DataFrame:
+    """Valid trades without the copies that files landed again bring in.
+
+    A trade belongs to the file that brought it first; its copies there stay.
+    """
+    same = Window.partitionBy("symbol", "trade_date", "trade_time", *NUMBER_FIELDS)
+    first = F.min(F.struct("arrived_at", "source_file")).over(same)
+    return (trades.withColumn("_first", first).where(F.col("source_file") == F.col("_first.source_file"))
+            .drop("_first"))

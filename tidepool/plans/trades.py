@@ -198,6 +198,26 @@ def publish_large_trades(spark: SparkSession, data_dir: str, topic: str = "test-
                         tr.trade_message(large).alias("value"))
 
 
+def symbol_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted mean sell price per symbol and trade date."""
+    return tr.symbol_daily_vwap(_trades(spark, data_dir))
+
+
+def symbol_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trades per symbol and trade date that landed over an hour late."""
+    return tr.symbol_late_share(_trades(spark, data_dir))
+
+
+def symbol_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price bars per symbol."""
+    return tr.symbol_daily_bars(_trades(spark, data_dir))
+
+
+def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade once, without the copies of files that landed again."""
+    return tr.trade_ledger(_trades(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect) over the raw tables.
 
@@ -368,3 +388,32 @@ SELECT 'test-a' AS topic, CAST(NULL AS VARCHAR) AS key,
        concat_ws(',', symbol, trade_date, trade_time, t_prev_close, t_bid, t_ask, t_sell, t_volume)
          AS value
 FROM trades WHERE volume > 500 AND NOT isnan(volume)"""
+
+SYMBOL_DAILY_VWAP_SQL = PARSED_TRADES_CTE + """
+SELECT symbol, trade_date, sum(sell * volume) / sum(volume) AS vwap, sum(volume) AS volume
+FROM trades WHERE isfinite(sell) AND isfinite(volume) AND volume > 0
+GROUP BY symbol, trade_date"""
+
+SYMBOL_LATE_SHARE_SQL = PARSED_TRADES_CTE + """
+SELECT symbol, trade_date, count(*) AS trades,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(trade_ts) > 3600000000) AS late_trades,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(trade_ts) > 3600000000) / count(*) AS late_share
+FROM trades WHERE trade_ts IS NOT NULL GROUP BY symbol, trade_date"""
+
+SYMBOL_DAILY_BARS_SQL = PARSED_TRADES_CTE + """,
+bars AS (
+  SELECT symbol, CAST(timezone('UTC', trade_ts) AS DATE) AS day,
+         arg_min(sell, (epoch_us(trade_ts), line_id)) AS open, max(sell) AS high, min(sell) AS low,
+         arg_max(sell, (epoch_us(trade_ts), line_id)) AS close, sum(volume) AS volume
+  FROM trades WHERE trade_ts IS NOT NULL AND isfinite(sell) AND isfinite(volume) GROUP BY ALL)
+SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS prior_close FROM bars"""
+
+TRADE_LEDGER_SQL = PARSED_TRADES_CTE + """,
+firsts AS (
+  SELECT *, first_value(source_file) OVER (
+    PARTITION BY symbol, trade_date, trade_time, prev_close, bid, ask, sell, volume
+    ORDER BY arrived_at, source_file) AS first_file
+  FROM trades)
+SELECT line_id, source_file, arrived_at, symbol, trade_date, trade_time,
+       prev_close, bid, ask, sell, volume, trade_ts
+FROM firsts WHERE source_file = first_file"""
