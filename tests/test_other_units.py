@@ -113,3 +113,16 @@ def test_course_fee_floor_and_round_trip(spark):
     assert [r.name for r in cs.venue_report(df).collect()] == ["x"]
     back = cs.unpack_records(cs.pack_records(df))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_chat_payloads_hold_exactly_one_object(spark):
+    from tidepool.operators.chat import classify_chat_events
+    from tidepool.session import use_utc
+    use_utc(spark)
+    # Payloads made up for the test.
+    payloads = ['{"type":"message","text":"a","channel":"c"} x', '{"type":"message","text":"a","text":"b","channel":3}',
+                '{"type":"message","text":"a"},{"type":"message"}', '{"type":"message","text":"ok","channel":"c"}', "", None]
+    events = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], "event_id long, received_at timestamp, payload string")
+    found = {r.event_id: (r.text, r.channel, r.reason) for r in classify_chat_events(events).collect()}
+    assert found[1] == ("b", None, None) and found[3] == ("ok", "c", None)
+    assert {found[i][2] for i in (0, 2, 4, 5)} == {"bad_json"}

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # boundaries, adaptive execution for runtime join and partition choices.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,7 +33,11 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Jobs render times and cut days in UTC; pin the session time zone."""
+    """Jobs render times and cut days in UTC; pin the session time zone.
+
+    JSON objects may repeat a key, whose last value then counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
