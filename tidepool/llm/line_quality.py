@@ -153,13 +153,16 @@ def fit(features: list[np.ndarray], labels: list[int], rounds: int = 150, rate:
 def train_lines(documents: DataFrame, labels: DataFrame, max_documents: int = 3000) -> LineModel:
     """Fit the line model on a sample of documents labelled good (1) or bad (0).
 
-    The sample holds the ``max_documents`` labelled documents with the lowest
-    hash of their id: a bound on driver memory and fitting time.  Without both
+    The sample holds the ``max_documents`` labels with the lowest hash of
+    their doc_id: a bound on driver memory and fitting time.  Without both
     labels the model scores every line 0, and everything counts as content.
     """
-    rows = (documents.select("doc_id", "text").where("text is not null")
-            .join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "text", "quality").limit(max_documents).select("text", "quality").collect())
+    sample = (labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    rows = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").alias("quality")).collect())
+    rows.sort(key=lambda row: row.doc_id)
     features = [(line_features(row.text)[0], int(row.quality)) for row in rows]
     features = [(x, label) for x, label in features if len(x)]
     return fit([x for x, _ in features], [label for _, label in features])
