@@ -126,3 +126,20 @@ def test_chat_payloads_hold_exactly_one_object(spark):
     found = {r.event_id: (r.text, r.channel, r.reason) for r in classify_chat_events(events).collect()}
     assert found[1] == ("b", None, None) and found[3] == ("ok", "c", None)
     assert {found[i][2] for i in (0, 2, 4, 5)} == {"bad_json"}
+
+
+def test_keyed_writes_can_be_applied_again(spark, data_root, scratch):
+    from tidepool.plans import keyed
+    folder, path = f"{data_root}/sf0.001", f"{scratch}/store"
+    first = sorted(keyed.keyed_upsert(spark, folder, path).collect())
+    assert first and sorted(keyed.keyed_upsert(spark, folder, path).collect()) == first
+    assert keyed.latest_version(spark, path) == 2
+
+
+def test_venue_report_forms_agree(spark, data_root):
+    from tidepool.operators import courses as cs
+    courses = spark.read.parquet(f"{data_root}/sf0.001/courses.parquet")
+    courses.createOrReplaceTempView("course_rows")
+    key = lambda row: tuple(map(str, row))
+    assert sorted(cs.venue_report(courses, cs.DEFAULT_MIN_FEE, cs.DEFAULT_VENUE).collect(), key=key) == sorted(
+        cs.venue_report_sql(spark, "course_rows", cs.DEFAULT_MIN_FEE, cs.DEFAULT_VENUE).collect(), key=key)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +70,9 @@ def bucket_count_array(text: Column, num_features: int = NUM_FEATURES) -> Column
 
 def with_features(df: DataFrame, text_col: str = "text", num_features: int = NUM_FEATURES,
                   features_col: str = "features") -> DataFrame:
-    """Add the dense count vector of a text's hashed bigrams."""
-    return df.withColumn(features_col,
-                         array_to_vector(bucket_count_array(F.col(text_col), num_features)))
+    """Add the count vector of a text's hashed bigrams, sparse where most counts are 0."""
+    counted = df.withColumn("_counts", array_to_vector(bucket_count_array(F.col(text_col), num_features)))
+    return VectorAssembler(inputCols=["_counts"], outputCol=features_col).transform(counted).drop("_counts")
 
 
 def train_clusters(texts: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = 1,
@@ -101,6 +102,8 @@ def load_clusters(path: str) -> KMeansModel:
     try:
         return KMeansModel.load(path)
     except Exception as exc:
+        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
         raise FileNotFoundError(f"no saved cluster model at {path}") from exc
 
 

@@ -1,6 +1,6 @@
 """A keyed table: one-pass column statistics and upserts.
 
-The store's connector is kept apart (``tidepool.sources.connectors``); the
+The store's connector is kept apart (``tidepool.sources.files``); the
 logic here works on any DataFrame with ``key`` and ``value`` columns.
 """
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators import keyed as kv
 from tidepool.session import new_run_dir, use_utc
@@ -20,10 +22,23 @@ def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_store(merged: DataFrame, path: str) -> DataFrame:
-    """Write the merged table as the new version of the keyed table at
-    ``path`` (a folder that must not exist yet) and return it as read back."""
-    merged.write.mode("errorifexists").parquet(path)
-    return merged.sparkSession.read.schema(KV_STORE).parquet(path)
+    """Write the merged table under ``path`` as the next version of the keyed
+    table and return it as read back.  Earlier versions stay."""
+    spark = merged.sparkSession
+    target = f"{path.rstrip('/')}/version={latest_version(spark, path) + 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(KV_STORE).parquet(target)
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The highest version of the keyed table written under ``path``; 0 for none."""
+    try:
+        versions = spark.read.schema("key string, value int, version long").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return versions.agg(F.max("version")).first()[0] or 0
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
