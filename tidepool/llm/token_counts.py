@@ -78,26 +78,40 @@ class PrefixTrie:
         return path[-1][1]
 
 
-def count_tokens(texts: Iterable[str | None], trie: PrefixTrie) -> list[tuple[int, int]]:
+class WordCounts(dict):
+    """Token counts of whole words, read from the trie when a word first comes up."""
+
+    def __init__(self, trie: PrefixTrie):
+        super().__init__()
+        self.trie = trie
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.trie.max_nodes:
+            self.clear()
+        self[word] = count = self.trie.count(WORD_START + word)
+        return count
+
+
+def count_tokens(texts: Iterable[str | None], counts: WordCounts) -> list[tuple[int, int]]:
     """Numbers of words and tokens of each text; every word starts with a word mark."""
     out = []
     for text in texts:
         words = (text or "").split()
-        out.append((len(words), sum(map(trie.count, [WORD_START + word for word in words]))))
+        out.append((len(words), sum(map(counts.__getitem__, words))))
     return out
 
 
 def token_count_of(text: Column, pieces: Mapping[str, float]) -> Column:
     """A struct (n_words, n_tokens) for each text; null and blank texts give 0 and 0.
 
-    The trie lives as long as its task and starts afresh when it holds a
-    million nodes, so memory stays bounded and counts stay exact.
+    The trie and the words read from it live as long as their task.  Each
+    starts afresh at a million entries, so memory stays bounded and counts exact.
     """
     @F.pandas_udf("n_words long, n_tokens long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie = PrefixTrie(pieces)
+        counts = WordCounts(PrefixTrie(pieces))
         for texts in batches:
-            yield pd.DataFrame(count_tokens(texts, trie), columns=["n_words", "n_tokens"])
+            yield pd.DataFrame(count_tokens(texts, counts), columns=["n_words", "n_tokens"])
 
     return counted(text)
 
