@@ -143,3 +143,58 @@ def test_venue_report_forms_agree(spark, data_root):
     key = lambda row: tuple(map(str, row))
     assert sorted(cs.venue_report(courses, cs.DEFAULT_MIN_FEE, cs.DEFAULT_VENUE).collect(), key=key) == sorted(
         cs.venue_report_sql(spark, "course_rows", cs.DEFAULT_MIN_FEE, cs.DEFAULT_VENUE).collect(), key=key)
+
+
+@pytest.mark.parametrize("texts", [["aa"], ["aa", "aa", "bc"], ["", "aa", "bc", "xyz"]])
+def test_models_of_few_texts_save_again_and_load(spark, scratch, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_id long, text string")
+    path = f"{scratch}/model"
+    for version in (1, 2):
+        model = cl.train_clusters(rows)
+        assert cl.latest_model(spark, cl.save_clusters(model, path)) == version
+    centers = cl.model_centers(cl.load_clusters(path))
+    assert centers == cl.model_centers(model) and len(centers) == 3
+    sizes = {r.cluster: r.size for r in cl.centers_table(centers, rows).collect()}
+    assert sorted(sizes) == [0, 1, 2] and sum(sizes.values()) == len(texts)
+    assert sum(size > 0 for size in sizes.values()) == min(3, len(set(texts)))
+
+
+def test_loading_without_a_model_fails(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        cl.load_clusters(f"{scratch}/none")
+
+
+def test_cluster_terms_match_a_plain_count(spark):
+    texts = [(0, "Red apple  apple"), (0, "red pear"), (1, "blue sky"), (1, "blue RED"), (1, ""), (2, "sky")]
+    rows = spark.createDataFrame(texts, "cluster int, text string")
+    words = [(c, {w.lower() for w in t.split(" ") if w}) for c, t in texts]
+    want = []
+    for cluster in (0, 1, 2):
+        own, others = [w for c, w in words if c == cluster], [w for c, w in words if c != cluster]
+        found = []
+        for word in set().union(*own):
+            n, rest = sum(word in w for w in own), sum(word in w for w in others)
+            found.append((-(n / len(own) - rest / len(others)), word, n, n + rest))
+        want += [(cluster, i + 1, word, pytest.approx(-lift), n, total)
+                 for i, (lift, word, n, total) in enumerate(sorted(found)[:2])]
+    assert [tuple(r) for r in cl.cluster_terms(rows, 2).orderBy("cluster", "rank").collect()] == want
+
+
+def test_latest_values_keep_deletions_in_any_order(spark, scratch):
+    from tidepool.operators.topics import latest_records
+    records = [("t", "k", "a", 0, 1, T0), ("t", "k", None, 0, 2, T0), ("t", "j", None, 0, 3, T0), ("t", "j", "", 1, 3, T0),
+               ("t", None, "x", 0, 4, T0)]
+    schema = "topic string, key string, value string, partition int, offset long, timestamp timestamp"
+    parts = [latest_records(spark.createDataFrame([r], schema)) for r in reversed(records)]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = latest_records(merged.union(part))
+    assert {(r.key, r.value) for r in merged.collect()} == {("k", None), ("j", "")}
+
+
+def test_messages_reach_a_topic_writer(spark, scratch):
+    from tidepool import sinks
+    messages = spark.createDataFrame([("t", None, "a,b"), ("t", None, "a,b")], "topic string, key string, value string")
+    for _ in range(2):
+        sinks.topic_sink(messages, {"path": f"{scratch}/topic"}, fmt="parquet")
+    assert spark.read.parquet(f"{scratch}/topic").count() == 4

@@ -98,3 +98,21 @@ def test_trending_tags_late_posts_and_live_ranks(spark, data_root, scratch):
     newest = live.groupBy("window_start", "rank").agg(F.max_by(F.struct("tag", "n"), "batch_id").alias("v"))
     assert sorted(newest.select("window_start", "rank", "v.*").collect()) == sorted(
         want.select("window_start", "rank", "tag", "n").collect())
+
+
+def test_raw_trade_files_load_once_over_a_restart(spark, data_root, scratch):
+    from tidepool.sources.files import trade_file_stream
+    source = read_table(spark, os.path.join(data_root, "odd"), "trade_lines").where("line not like '%\r%' and line not like '%\n%'")
+    landing = os.path.join(scratch, "landing")
+    out, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
+    for part in (1, 0):
+        source.where(F.col("line_id") % 2 == part).select("line").write.text(os.path.join(landing, f"trades_{part}.csv"))
+        ts.trade_table_stream(trade_file_stream(spark, landing), out, bad, ckpt)
+    got = read_batches(spark, out, ts.TRADE_SCHEMA)
+    assert got.where("source_file is null or arrived_at is null").isEmpty()
+    columns = [*tr.FIELDS, "trade_ts"]
+    assert sorted(map(repr, got.select(columns).collect())) == sorted(map(repr, tr.parse_trades(source).select(columns).collect()))
+    assert read_batches(spark, bad, ts.REJECT_SCHEMA).count() == tr.trade_line_rejects(source).count()
+    ts.large_trade_stream(trade_file_stream(spark, landing), f"{out}-large", f"{bad}-large", f"{ckpt}-large")
+    large = read_batches(spark, f"{out}-large", ts.TRADE_SCHEMA, fmt="csv")
+    assert large.count() == tr.large_trades(tr.parse_trades(source)).count()

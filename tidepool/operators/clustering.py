@@ -14,12 +14,14 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.numbers import bucket
 from tidepool.functions.text import char_bigrams as _char_bigrams
+from tidepool.operators.ranking import top_k
 
 NUM_FEATURES = 1000
 K = 3
@@ -77,39 +79,65 @@ def with_features(df: DataFrame, text_col: str = "text", num_features: int = NUM
 
 def train_clusters(texts: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = 1,
                    num_features: int = NUM_FEATURES) -> KMeansModel:
-    """Fit k-means to the hashed bigram vectors of every text."""
+    """Fit k-means to the hashed bigram vectors of every text.
+
+    With fewer than ``k`` different vectors the model has a center for each.
+    """
+    pieces = F.xxhash64(F.array_sort(bigram_buckets(F.col("text"), num_features)))
+    distinct = texts.select(pieces).distinct().limit(k).count()
+    if not distinct:
+        raise ValueError("there are no texts to cluster")
+    if distinct == 1:
+        # A fit needs two vectors; the center of the added text stays without texts.
+        texts = texts.select("text").union(texts.select(F.concat("text", F.lit("\u0001\u0002"))).limit(1))
     vectors = with_features(texts.select("text"), num_features=num_features).select("features")
     vectors = vectors.persist()
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
+        model = KMeans(k=max(2, min(k, distinct)), maxIter=max_iter, seed=seed, featuresCol="features",
                        predictionCol="cluster").fit(vectors)
     finally:
         vectors.unpersist()
     return model
 
 
-def save_clusters(model: KMeansModel, path: str, replace: bool = False) -> str:
-    """Store a fitted model.  Call only after a successful fit, so a failed
-    fit never removes the earlier model; ``replace`` overwrites it."""
-    writer = model.write()
-    if replace:
-        writer = writer.overwrite()
-    writer.save(path)
+def latest_model(spark: SparkSession, path: str) -> int:
+    """The newest complete version of the model under ``path``; 0 for none."""
+    try:
+        versions = spark.read.schema("version long").option("basePath", path).parquet(f"{path}/version=*/data")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return versions.agg(F.max("version")).first()[0] or 0
+
+
+def save_clusters(model: KMeansModel, path: str) -> str:
+    """Store a fitted model as the newest version under ``path``.
+
+    A version counts once it is complete, so a failed fit or write leaves the
+    earlier model in place.
+    """
+    version = latest_model(SparkSession.active(), path) + 1
+    model.save(f"{path}/version={version}")
     return path
 
 
 def load_clusters(path: str) -> KMeansModel:
-    try:
-        return KMeansModel.load(path)
-    except Exception as exc:
-        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-            raise
-        raise FileNotFoundError(f"no saved cluster model at {path}") from exc
+    """Load the newest version of the model under ``path``."""
+    version = latest_model(SparkSession.active(), path)
+    if not version:
+        raise FileNotFoundError(f"no saved cluster model at {path}")
+    return KMeansModel.load(f"{path}/version={version}")
 
 
-def model_centers(model: KMeansModel) -> list[list[float]]:
-    """The k centers of a model, as plain lists (k x features numbers)."""
-    return [[float(x) for x in c] for c in model.clusterCenters()]
+def model_centers(model: KMeansModel, k: int = K) -> list[list[float]]:
+    """The centers of a model, as plain lists (k x features numbers).
+
+    A model of fewer than ``k`` repeats its last center.  As ties go to the
+    lowest number, the repeated clusters stay empty.
+    """
+    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    return centers + [centers[-1]] * (k - len(centers))
 
 
 def centers_table(centers: list[list[float]], texts: DataFrame,
@@ -149,3 +177,22 @@ def assign_nearest(df: DataFrame, centers: list[list[float]], num_features: int
     """
     nearest = _nearest_center(centers, num_features)
     return df.withColumn("cluster", nearest(bigram_buckets(F.col(text_col), num_features)))
+
+
+def cluster_terms(labelled: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each cluster's texts apart from all others.
+
+    ``labelled`` holds (text, cluster).  ``lift`` is the share of the cluster's
+    texts with the word minus the share of the other texts with it.
+    """
+    words = F.array_distinct(F.filter(F.split(F.lower("text"), " "), lambda w: w != ""))
+    counts = labelled.select("cluster", F.explode(words).alias("word")).groupBy("cluster", "word").agg(
+        F.count(F.lit(1)).alias("cluster_texts"))
+    totals = counts.groupBy("word").agg(F.sum("cluster_texts").alias("all_texts"))
+    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.join(sizes.agg(F.sum("_size").alias("_texts")))
+    others = F.try_divide(F.col("all_texts") - F.col("cluster_texts"), F.col("_texts") - F.col("_size"))
+    lifted = counts.join(totals, "word").join(sizes, "cluster").withColumn(
+        "lift", F.col("cluster_texts") / F.col("_size") - F.coalesce(others, F.lit(0.0)))
+    return top_k(lifted, ["cluster"], [F.desc("lift"), F.asc("word")], k).select(
+        "cluster", "rank", "word", "lift", "cluster_texts", "all_texts")

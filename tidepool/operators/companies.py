@@ -87,3 +87,17 @@ def join_revision_in_force(trades: DataFrame, companies: DataFrame, company_line
         F.col("valid_until").isNull() | (F.col("_at") < F.col("valid_until")))
     return (moment.join(dated.withColumnRenamed("symbol", "_symbol"), (F.col("symbol") == F.col("_symbol")) & in_span)
             .drop("_at", "_symbol", "valid_from", "valid_until"))
+
+
+def unlisted_symbols(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """Trade symbols that no company has: what a join on the symbol would lose.
+
+    ``likely_symbol`` is the smallest company symbol that differs only in case.
+    """
+    volume = F.sum(F.when(~F.isnan("volume"), F.col("volume")))
+    per_symbol = trades.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.coalesce(volume, F.lit(0.0)).alias("volume"),
+        F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("last_arrived_at"))
+    likely = companies.groupBy(F.upper("symbol").alias("_upper")).agg(F.min("symbol").alias("likely_symbol"))
+    return (per_symbol.join(companies.select("symbol"), "symbol", "left_anti")
+            .join(likely, F.upper("symbol") == F.col("_upper"), "left").drop("_upper"))

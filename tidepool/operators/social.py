@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import hashtag_tokens as _hashtag_tokens
@@ -67,16 +67,53 @@ def lower_tags_by_day(posts: DataFrame) -> DataFrame:
     ).withColumn("tag", F.lower("tag"))
 
 
-def approx_tag_reach(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_tag_reach(posts: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Exact distinct posts and approximate distinct authors per tag and day.
 
     Posts are made distinct per (tag, day) first, spread over all three
     keys; the second aggregation then combines counts and sketches partially
-    before its shuffle, so a hot tag never lands whole in one task.
+    before its shuffle, so a hot tag never lands whole in one task.  Sketches
+    start small and grow with the authors they have seen.
     """
     per_post = (lower_tags_by_day(posts)
                 .groupBy("tag", "day", "post_id")
                 .agg(F.first("author", ignorenulls=True).alias("author")))
     return (per_post.groupBy("tag", "day")
             .agg(F.count(F.lit(1)).alias("exact_posts"),
-                 F.approx_count_distinct("author", rsd).alias("authors")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("author", sketch_bits)).alias("authors")))
+
+
+def _entity_tags() -> Column:
+    """The distinct hashtag entities of a post in lower case, without empty ones."""
+    texts = F.transform("hashtags", lambda e: F.lower(e["text"]))
+    return F.array_distinct(F.filter(texts, lambda t: t.isNotNull() & (t != "")))
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """Hashtag entities used together: posts with both, and their share of the posts with either.
+
+    ``posts`` must hold one row per post_id.
+    """
+    tags = posts.select(F.array_sort(_entity_tags()).alias("tags"))
+    uses = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    later = F.transform("tags", lambda a, i: F.transform(
+        F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+    pairs = (tags.where(F.size("tags") > 1).select(F.inline(F.flatten(later)))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
+    return (pairs.join(uses.toDF("tag_a", "n_a"), "tag_a").join(uses.toDF("tag_b", "n_b"), "tag_b")
+            .select("tag_a", "tag_b", "posts", (F.col("posts") / (F.col("n_a") + F.col("n_b") - F.col("posts"))).alias("overlap")))
+
+
+def author_summary(posts: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Posts, retweets, mean sentiment and most used hashtag of every author.
+
+    ``posts`` must hold one row per post_id; ``rollups`` has a row for each
+    post with sentences, and its score is null where their lengths sum to 0.
+    """
+    named = posts.withColumn("author", F.col("user.screen_name")).where("author is not null")
+    totals = (named.select("post_id", "author", "retweet_count").join(rollups.select("post_id", "weighted_score"), "post_id", "left")
+              .groupBy("author").agg(F.count(F.lit(1)).alias("posts"), F.sum("retweet_count").alias("retweets"),
+                                     F.avg("weighted_score").alias("mean_sentiment")))
+    uses = named.select("author", F.explode(_entity_tags()).alias("tag")).groupBy("author", "tag").agg(F.count(F.lit(1)).alias("n"))
+    top = uses.groupBy("author").agg(F.min_by("tag", F.struct(-F.col("n"), F.col("tag"))).alias("top_tag"))
+    return totals.join(top, "author", "left")

@@ -10,11 +10,22 @@ from tidepool.functions.text import utf8_text
 DEFAULT_TOPICS = ("test", "test-a")
 
 
-def message_values(records: DataFrame) -> DataFrame:
+def message_values(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Key and value bytes decoded as UTF-8 text (invalid bytes become U+FFFD)."""
     return records.select("topic", "partition", "offset",
                           utf8_text(F.col("key")).alias("key"),
-                          utf8_text(F.col("value")).alias("value"))
+                          utf8_text(F.col("value")).alias("value"), *keep)
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest record of every (topic, key), by timestamp, offset and partition.
+
+    Records without a key are left out; those with a null value stay, so that
+    they still win over older records merged in later.
+    """
+    newest = F.max_by(F.struct("value", "partition", "offset", "timestamp"), F.struct("timestamp", "offset", "partition"))
+    return (records.where("key is not null").groupBy("topic", "key").agg(newest.alias("newest"))
+            .select("topic", "key", "newest.*"))
 
 
 def subscribed(records: DataFrame, topics: tuple[str, ...] = DEFAULT_TOPICS) -> DataFrame:

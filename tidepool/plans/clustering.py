@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import clustering as cl
-from tidepool.session import new_run_dir
+from tidepool.session import work_root
 from tidepool.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.1
@@ -27,11 +29,22 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.hashed_term_counts(_texts(spark, data_dir))
 
 
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the model of a folder's training texts is kept unless a path is given."""
+    return f"{work_root(spark)}/tidepool/text-clusters/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def fit_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None,
                  seed: int = 1) -> str:
     """Fit k-means on the training texts and save it; return where."""
     model = cl.train_clusters(_texts(spark, data_dir), seed=seed)
-    return cl.save_clusters(model, model_path or new_run_dir(spark, "kmeans"))
+    return cl.save_clusters(model, model_path or model_folder(spark, data_dir))
+
+
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
+    """Where the saved model is; one is fitted only if there is none yet."""
+    path = model_path or model_folder(spark, data_dir)
+    return path if cl.latest_model(spark, path) else fit_and_save(spark, data_dir, path)
 
 
 def train_text_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -57,8 +70,7 @@ def train_or_load_clusters(spark: SparkSession, data_dir: str | None = None,
 
 
 def _saved_centers(spark: SparkSession, data_dir: str, model_path: str | None) -> list[list[float]]:
-    path = model_path or fit_and_save(spark, data_dir)
-    return cl.model_centers(cl.load_clusters(path))
+    return cl.model_centers(cl.load_clusters(saved_model(spark, data_dir, model_path)))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -84,6 +96,12 @@ def sample_cluster_predictions(spark: SparkSession, data_dir: str, fraction: flo
     return cl.assign_nearest(sample, centers).select("line_id", "text", "cluster")
 
 
+def cluster_terms(spark: SparkSession, data_dir: str, k: int = 10, model_path: str | None = None) -> DataFrame:
+    """What the texts of each saved cluster are about: the words that set them apart."""
+    centers = _saved_centers(spark, data_dir, model_path)
+    return cl.cluster_terms(cl.assign_nearest(_texts(spark, data_dir), centers).select("text", "cluster"), k)
+
+
 # ---------------------------------------------------------------------------
 # The bigram pieces in SQL (DuckDB dialect); DuckDB has no Murmur3, so the
 # bucket counts are checked against their totals instead.

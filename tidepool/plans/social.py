@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import social as so
+from tidepool.operators.sentiment import distinct_posts, sentence_rollups
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table
 
@@ -66,6 +67,17 @@ def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.approx_tag_reach(_posts(spark, data_dir))
 
 
+def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that posts carry together, and how far the two overlap."""
+    return so.tag_pairs(distinct_posts(_posts(spark, data_dir), ("post_id", "hashtags")))
+
+
+def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each author posts: how much, how positive, how far it spreads and its main hashtag."""
+    posts = distinct_posts(_posts(spark, data_dir), ("post_id", "user", "retweet_count", "hashtags"))
+    return so.author_summary(posts, sentence_rollups(read_table(spark, data_dir, "sentence_scores")))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect) over the raw tables.
 
@@ -104,3 +116,28 @@ WHERE list_has_all(
 ENTITY_TAG_COUNTS_SQL = """
 SELECT tag, count(*) AS n FROM (SELECT unnest(hashtags).text AS tag FROM posts)
 WHERE tag IS NOT NULL GROUP BY tag"""
+
+ENTITY_TAGS_CTE = """
+WITH once AS (SELECT DISTINCT ON (post_id) * FROM posts),
+tagged AS (
+  SELECT DISTINCT post_id, "user".screen_name AS author, lower(tag.text) AS tag
+  FROM (SELECT post_id, "user", unnest(hashtags) AS tag FROM once)
+  WHERE tag.text <> '')
+"""
+
+TAG_PAIRS_SQL = ENTITY_TAGS_CTE + """,
+uses AS (SELECT tag, count(*) AS n FROM tagged GROUP BY tag),
+pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+          FROM tagged a JOIN tagged b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, posts, posts / (a.n + b.n - posts) AS overlap
+FROM pairs JOIN uses a ON a.tag = tag_a JOIN uses b ON b.tag = tag_b"""
+
+AUTHOR_SUMMARY_SQL = ENTITY_TAGS_CTE + """,
+scores AS (SELECT post_id, CASE WHEN sum(length) > 0 THEN sum(score * length) / sum(length) END AS score
+           FROM sentence_scores GROUP BY post_id),
+tops AS (SELECT DISTINCT ON (author) author, tag FROM (SELECT author, tag, count(*) AS n FROM tagged GROUP BY ALL)
+         ORDER BY author, n DESC, tag)
+SELECT o."user".screen_name AS author, count(*) AS posts, CAST(sum(retweet_count) AS BIGINT) AS retweets,
+       avg(s.score) AS mean_sentiment, any_value(t.tag) AS top_tag
+FROM once o LEFT JOIN scores s USING (post_id) LEFT JOIN tops t ON t.author = o."user".screen_name
+WHERE o."user".screen_name IS NOT NULL GROUP BY 1"""

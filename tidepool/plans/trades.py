@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool import sinks
 from tidepool.operators import companies as co
 from tidepool.operators import trades as tr
 from tidepool.operators.ranking import top_k
 from tidepool.operators.windows import windowed_partials
-from tidepool.session import use_utc
+from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import read_table
 
 BATCH_SECONDS = 10
@@ -40,9 +41,9 @@ def parse_trades(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return tr.parse_trades(_lines(spark, data_dir), strict=strict)
 
 
-def trade_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the trade parser: lines that do not parse, with why."""
-    return tr.trade_line_rejects(_lines(spark, data_dir))
+def trade_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the lines that do not parse, with why, to a new quarantine table and return it."""
+    return sinks.table_sink(tr.trade_line_rejects(_lines(spark, data_dir)), output or new_run_dir(spark, "trade_quarantine"))
 
 
 def parse_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +191,20 @@ def event_time_company_stats(spark: SparkSession, data_dir: str, length: str = W
 
 
 def publish_large_trades(spark: SparkSession, data_dir: str, topic: str = "test-a",
-                         threshold: float = 500) -> DataFrame:
-    """Keyless text messages, one per large trade: its eight trimmed fields."""
+                         threshold: float = 500, brokers: str | None = None) -> DataFrame:
+    """Publish a keyless text message per large trade, its eight trimmed fields, and return the messages.
+
+    They are first written to a table, so the topic and the result hold the
+    same messages.  Without ``brokers`` that table stands for the topic.
+    """
     classified = tr.classify_trade_lines(_lines(spark, data_dir))
     large = classified.where(F.col("reason").isNull() & tr.is_large(F.col("volume"), threshold))
-    return large.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
-                        tr.trade_message(large).alias("value"))
+    messages = sinks.table_sink(
+        large.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), tr.trade_message(large).alias("value")),
+        new_run_dir(spark, "published_trades"))
+    if brokers:
+        sinks.topic_sink(messages, {"kafka.bootstrap.servers": brokers})
+    return messages
 
 
 def symbol_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +227,11 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.trade_ledger(_trades(spark, data_dir))
 
 
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose trades find no company in the latest revision, with the symbol probably meant."""
+    return co.unlisted_symbols(_trades(spark, data_dir), co.latest_revision(_companies(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect) over the raw tables.
 
@@ -417,3 +431,9 @@ firsts AS (
 SELECT line_id, source_file, arrived_at, symbol, trade_date, trade_time,
        prev_close, bid, ask, sell, volume, trade_ts
 FROM firsts WHERE source_file = first_file"""
+
+UNLISTED_SYMBOLS_SQL = PARSED_TRADES_CTE + """
+SELECT symbol, count(*) AS trades, coalesce(sum(volume) FILTER (WHERE NOT isnan(volume)), 0.0) AS volume,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       (SELECT min(l.symbol) FROM latest l WHERE upper(l.symbol) = upper(t.symbol)) AS likely_symbol
+FROM trades t WHERE symbol NOT IN (SELECT symbol FROM latest) GROUP BY symbol"""

@@ -66,10 +66,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     writer.format(fmt).save(batch_folder(root, batch_id))
 
 
-def topic_sink(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Publish ``topic, key, value`` rows through the Kafka writer."""
-    (messages.write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).save())
+def table_sink(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it as read back; fails when ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def topic_sink(messages: DataFrame, options: dict[str, str], fmt: str = "kafka") -> None:
+    """Publish ``topic, key, value`` rows through a topic writer, by default Kafka's."""
+    messages.write.format(fmt).options(**options).mode("append").save()
 
 
 def preview(df: DataFrame, rows: int = 10) -> None:

@@ -10,7 +10,7 @@ from tidepool import sinks
 from tidepool.functions.time import floor_to
 from tidepool.operators import chat as ch
 from tidepool.operators import clustering as cl
-from tidepool.plans.clustering import fit_and_save
+from tidepool.plans.clustering import saved_model
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.runner import each_batch, read_batches, start
@@ -52,14 +52,13 @@ def cluster_counts(labelled: DataFrame, batch_seconds: int = BATCH_SECONDS) -> D
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_run_dir(spark, "chat_cluster_stream")
-    model_path = fit_and_save(spark, data_dir, f"{root}/model")
-    chat_cluster_stream(stream_table(spark, data_dir, "chat_events"), model_path,
-                        f"{root}/output", f"{root}/quarantine", f"{root}/checkpoint")
+    chat_cluster_stream(stream_table(spark, data_dir, "chat_events"), saved_model(spark, data_dir),
+                        f"{root}/output", f"{root}/quarantine", f"{root}/checkpoint", preview_rows=10)
     return read_batches(spark, f"{root}/output", LABELLED_SCHEMA).drop("batch_id")
 
 
 def run_chat_cluster_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model on the training texts, then replay the chat events."""
+    """Replay the chat events against the saved model of the training texts."""
     return _replay(spark, data_dir).select("event_id", "text", "cluster")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tidepool import sinks
 from tidepool.operators import topics as tp
-from tidepool.session import new_run_dir
+from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import stream_table
 from tidepool.streaming.runner import each_batch, read_batches, start
 
@@ -37,5 +37,45 @@ def run_topic_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed topic records through the two-topic subscription."""
     root = new_run_dir(spark, "topic_value_stream")
     topic_value_stream(stream_table(spark, data_dir, "topic_records"), f"{root}/output",
-                       f"{root}/checkpoint")
+                       f"{root}/checkpoint", preview_rows=10)
     return read_batches(spark, f"{root}/output", VALUE_SCHEMA).drop("batch_id")
+
+
+LATEST_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+])
+
+
+def latest_value_stream(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None):
+    """Write the latest record per topic and key of every batch to its own folder.
+
+    Deletions are written too, so ``read_latest_values`` gives the same table
+    in whatever order the records arrive.
+    """
+    decoded = tp.message_values(records, keep=("timestamp",))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(tp.latest_records(df), output, batch_id)
+    return start(decoded.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
+
+
+def read_latest_values(spark: SparkSession, output: str) -> DataFrame:
+    """The current value of every key that its latest record does not delete."""
+    return tp.latest_records(read_batches(spark, output, LATEST_SCHEMA).drop("batch_id")).where("value is not null")
+
+
+def run_topic_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the landed records of all topics into a table of latest values."""
+    use_utc(spark)
+    root = new_run_dir(spark, "topic_latest_values")
+    latest_value_stream(stream_table(spark, data_dir, "topic_records"), f"{root}/output", f"{root}/checkpoint")
+    return read_latest_values(spark, f"{root}/output")
+
+
+TOPIC_LATEST_VALUES_SQL = """
+SELECT topic, decode(key) AS key, decode(value) AS value, partition, "offset", timestamp
+FROM (SELECT DISTINCT ON (topic, key) * FROM topic_records WHERE key IS NOT NULL
+      ORDER BY topic, key, timestamp DESC, "offset" DESC, partition DESC)
+WHERE value IS NOT NULL"""
