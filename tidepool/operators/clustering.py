@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,7 +190,7 @@ def cluster_terms(labelled: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("cluster_texts"))
     totals = counts.groupBy("word").agg(F.sum("cluster_texts").alias("all_texts"))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size"))
-    sizes = sizes.join(sizes.agg(F.sum("_size").alias("_texts")))
+    sizes = sizes.withColumn("_texts", F.sum("_size").over(Window.partitionBy(F.lit(0))))
     others = F.try_divide(F.col("all_texts") - F.col("cluster_texts"), F.col("_texts") - F.col("_size"))
     lifted = counts.join(totals, "word").join(sizes, "cluster").withColumn(
         "lift", F.col("cluster_texts") / F.col("_size") - F.coalesce(others, F.lit(0.0)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import new_run_dir
+from tidepool.sinks import table_sink
+
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
@@ -24,12 +27,15 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
 
     Rows are range-partitioned on the order, numbered within their range,
     and each range is offset by the sizes of the ranges before it; only the
-    per-range sizes (one row per range) are combined in one place.  The
-    order must be total (break ties) for the numbering to be repeatable.
+    per-range sizes (one row per range) are combined in one place.  The ranges
+    are written to a table first: two range shuffles of the same rows may cut
+    them differently.  The order must be total (break ties) for the numbering
+    to be repeatable.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = table_sink(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()),
+                        new_run_dir(spark, "ranges"))
     local = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from tidepool.operators.windows import steps_to_windows
 from tidepool.plans.sentiment import enrich
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.streaming.runner import each_batch, read_batches, start
+from tidepool.streaming.runner import MERGE_EVERY, each_batch, merge_batches, read_batches, read_merged, start
 
 ENRICHED_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("user", T.StringType()),
@@ -28,6 +28,12 @@ STEP_COUNT_SCHEMA = T.StructType([
 ])
 
 
+TOP_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()), T.StructField("tag", T.StringType()), T.StructField("n", T.LongType()),
+])
+
+
 def post_sentiment_stream(posts: DataFrame, lexicon: DataFrame, output: str, checkpoint: str,
                           required_tags: tuple[str, ...] | None = None, trigger: str | None = None):
     """Flatten each batch of posts with its sentiment label and append the
@@ -44,7 +50,7 @@ def post_sentiment_stream(posts: DataFrame, lexicon: DataFrame, output: str, che
 
 def trending_tags_stream(posts: DataFrame, output: str, top: str, checkpoint: str,
                          length: str = "300 seconds", slide: str = "1 second", k: int = 10,
-                         preview_rows: int = 0, trigger: str | None = None):
+                         preview_rows: int = 0, merge_every: int = MERGE_EVERY, trigger: str | None = None):
     """Hashtag counts per slide step of every batch, and the top tags as they stand.
 
     Each batch writes its own counts per (step, tag) to ``output``; a step's
@@ -57,33 +63,32 @@ def trending_tags_stream(posts: DataFrame, output: str, top: str, checkpoint: st
         sinks.write_batch(so.hashtag_tokens(df).groupBy(
             floor_to(F.col("received_at"), seconds(slide)).alias("step_start"), "tag").agg(
                 F.count(F.lit(1)).alias("n")), output, batch_id)
-        written = read_batches(spark, output, STEP_COUNT_SCHEMA)
         span = F.expr(f"INTERVAL {seconds(length)} SECONDS")
-        first, last = written.where(F.col("batch_id") == batch_id).agg(
+        first, last = read_batches(spark, output, STEP_COUNT_SCHEMA).where(F.col("batch_id") == batch_id).agg(
             F.min("step_start") - span, F.max("step_start") + span).first()
         if first is None:
             return
-        around = written.where(F.col("step_start").between(F.lit(first), F.lit(last)))
-        touched = (F.col("window_start") > F.lit(first)) & (F.col("window_start") <= F.lit(last) - span)
-        ranked = top_of_windows(around, length, slide, k, touched)
-        sinks.write_batch(ranked, top, batch_id)
+        around = read_merged(spark, output, STEP_COUNT_SCHEMA).where(
+            F.col("step_start").between(F.lit(first), F.lit(last)))
+        windows = steps_to_windows(_sum_steps(around), "tag", length, slide).where(
+            (F.col("window_start") > F.lit(first)) & (F.col("window_start") <= F.lit(last) - span))
+        sinks.write_batch(so.trending_tags(windows, k), top, batch_id)
         if preview_rows:
-            sinks.preview(ranked.orderBy(F.desc("window_start"), "rank"), preview_rows)
+            written = read_batches(spark, top, TOP_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+            sinks.preview(written.orderBy(F.desc("window_start"), "rank"), preview_rows)
+        merge_batches(spark, output, STEP_COUNT_SCHEMA, batch_id, merge_every, _sum_steps)
     return start(posts.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
 
 
-def top_of_windows(steps: DataFrame, length: str = "300 seconds", slide: str = "1 second", k: int = 10,
-                   only: Column | None = None) -> DataFrame:
-    """Top-k tags per sliding window from the step counts of several batches."""
-    summed = steps.groupBy("step_start", "tag").agg(F.sum("n").alias("n"))
-    windows = steps_to_windows(summed, "tag", length, slide)
-    return so.trending_tags(windows if only is None else windows.where(only), k)
+def _sum_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("step_start", "tag").agg(F.sum("n").alias("n"))
 
 
-def read_trending_tags(spark: SparkSession, output: str, length: str = "300 seconds",
-                       slide: str = "1 second", k: int = 10) -> DataFrame:
-    """Top-k tags of every sliding window over all batches written so far."""
-    return top_of_windows(read_batches(spark, output, STEP_COUNT_SCHEMA), length, slide, k)
+def read_trending_tags(spark: SparkSession, top: str) -> DataFrame:
+    """Top tags of every sliding window: for each, the ranks that the last batch to touch it wrote."""
+    newest = (read_batches(spark, top, TOP_SCHEMA).groupBy("window_start", "window_end", "rank")
+              .agg(F.max_by(F.struct("tag", "n"), "batch_id").alias("newest")))
+    return newest.select("window_start", "window_end", "rank", "newest.*")
 
 
 def run_post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +106,5 @@ def run_trending_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_run_dir(spark, "trending_tags_stream")
     trending_tags_stream(stream_table(spark, data_dir, "posts"), f"{root}/output",
-                         f"{root}/top", f"{root}/checkpoint")
-    return read_trending_tags(spark, f"{root}/output")
+                         f"{root}/top", f"{root}/checkpoint", preview_rows=10)
+    return read_trending_tags(spark, f"{root}/top")

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidepool import sinks
 
+# Streams whose results add up over batches merge their folders this often.
+MERGE_EVERY = 500
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
           wait: bool = True) -> StreamingQuery:
@@ -45,12 +48,13 @@ def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """All batch folders under ``root`` with their ``batch_id``; empty when
-    no batch has written yet."""
+    no batch has written yet.  CSV values must not hold line breaks, so that
+    large files can be read in pieces."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         reader = spark.read.schema(full)
         if fmt == "csv":
-            return reader.options(**sinks.CSV_OPTIONS).option("multiLine", "true").csv(root)
+            return reader.options(**sinks.CSV_OPTIONS).csv(root)
         if fmt == "json":
             return reader.option("timestampFormat", sinks.TS_FORMAT).json(root)
         return reader.parquet(root)
@@ -58,3 +62,35 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], full)
+
+
+def merge_batches(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, every: int,
+                  merge: Callable[[DataFrame], DataFrame]) -> None:
+    """After each ``every`` batches, put what they wrote through ``merge`` into one table.
+
+    ``read_merged`` then reads that table instead of the batches' folders, which
+    may be archived or deleted.  Rows are sorted by the first column, so reads of
+    a span of time skip most of them.  A batch that is replayed later holds the
+    same rows, so its merged rows stay right.
+    """
+    if (batch_id + 1) % every:
+        return
+    recent = _unmerged(spark, root, schema)
+    if not recent.isEmpty():
+        merged = merge(recent.drop("batch_id")).select(schema.fieldNames())
+        sinks.write_batch(merged.sort(schema.fieldNames()[0]), _merged_root(root), batch_id)
+
+
+def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """What all batches under ``root`` wrote, partly merged.  The caller merges the rest."""
+    merged = read_batches(spark, _merged_root(root), schema)
+    return merged.unionByName(_unmerged(spark, root, schema)).drop("batch_id")
+
+
+def _merged_root(root: str) -> str:
+    return f"{root.rstrip('/')}-merged"
+
+
+def _unmerged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    last = read_batches(spark, _merged_root(root), schema).agg(F.max("batch_id")).first()[0]
+    return read_batches(spark, root, schema).where(F.col("batch_id") > (-1 if last is None else last))

@@ -9,7 +9,7 @@ from tidepool import sinks
 from tidepool.operators import topics as tp
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.runner import each_batch, read_batches, start
+from tidepool.streaming.runner import MERGE_EVERY, each_batch, merge_batches, read_batches, read_merged, start
 
 VALUE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -48,7 +48,8 @@ LATEST_SCHEMA = T.StructType([
 ])
 
 
-def latest_value_stream(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None):
+def latest_value_stream(records: DataFrame, output: str, checkpoint: str, merge_every: int = MERGE_EVERY,
+                        trigger: str | None = None):
     """Write the latest record per topic and key of every batch to its own folder.
 
     Deletions are written too, so ``read_latest_values`` gives the same table
@@ -58,12 +59,13 @@ def latest_value_stream(records: DataFrame, output: str, checkpoint: str, trigge
 
     def batch(df: DataFrame, batch_id: int) -> None:
         sinks.write_batch(tp.latest_records(df), output, batch_id)
+        merge_batches(df.sparkSession, output, LATEST_SCHEMA, batch_id, merge_every, tp.latest_records)
     return start(decoded.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
 
 
 def read_latest_values(spark: SparkSession, output: str) -> DataFrame:
     """The current value of every key that its latest record does not delete."""
-    return tp.latest_records(read_batches(spark, output, LATEST_SCHEMA).drop("batch_id")).where("value is not null")
+    return tp.latest_records(read_merged(spark, output, LATEST_SCHEMA)).where("value is not null")
 
 
 def run_topic_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
