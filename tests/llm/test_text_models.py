@@ -116,3 +116,34 @@ def test_next_token_probabilities_sum_to_one():
     words = neural_lm.vocabulary([(neural_lm.END, 9), (b"a", 5)], {neural_lm.word_class(neural_lm.END): (9, 1), neural_lm.word_class(b"a"): (5, 1)})
     near, far, normaliser = neural_lm.LogBilinear(words.class_sizes).tables()
     assert math.isclose(np.exp(near[3] + far[8] - normaliser[3, 8]).sum(), 1, rel_tol=1e-4)
+
+
+def test_probabilities_of_words_within_classes_sum_to_one():
+    frequent = [(b"w%d" % i, 5000 - i) for i in range(3000)]
+    totals = Counter()
+    for word, n in frequent:
+        totals[neural_lm.word_class(word)] += n
+    words = neural_lm.vocabulary(frequent, {i: (n, 30) for i, n in totals.items()})
+    model, rng = neural_lm.LogBilinear(words.class_sizes, words.trees), np.random.default_rng(2)
+    n_outputs = len(words.trees.tops)
+    assert n_outputs == neural_lm.N_CLASSES + 3000
+    for _ in range(5):
+        model.learn(rng.integers(0, n_outputs, 2000), rng)
+    table = model.tables()[2]
+    for context in ([3, 8], [n_outputs - 1, 8], [2100, 2900]):
+        stream = np.array([[*context, i] for i in range(n_outputs)]).ravel()
+        assert math.isclose(np.exp(model.log_probabilities(stream, table)[::3]).sum(), 1, rel_tol=1e-3)
+
+
+def test_context_decides_among_words_past_the_most_frequent(spark):
+    """Words of two topics, all with the same ending, where a text keeps to one topic."""
+    rng = random.Random(4)
+    topic = lambda t, n: [f"{t}{rng.randrange(1500)}aa" for _ in range(n)]
+    training = spark.createDataFrame([(" ".join(topic("xy"[i % 2], 300)),) for i in range(3000)], "text string").coalesce(1)
+    counts = Counter(w for row in training.collect() for w in row.text.split())
+    rare = [w for w, _ in counts.most_common()[1200:]]
+    x, y = ([w for w in rare if w[0] == t][:300] for t in "xy")
+    mixed = [w for pair in zip(x, y) for w in pair]
+    held_out = spark.createDataFrame([(1, " ".join(x + y)), (2, " ".join(mixed))], "doc_id long, text string")
+    apart, together = (r.score for r in neural_lm.score_texts(held_out, training).orderBy("doc_id").collect())
+    assert apart > together + 20

@@ -6,16 +6,21 @@ a vector of each possible next token.  Noise-contrastive estimation trains it:
 the model learns to tell the token that follows from tokens drawn at random,
 so no step needs a sum over the vocabulary.
 
-Its vocabulary is bounded: frequent words are outputs of their own, all others
-share outputs by their last two bytes.  Within such a class a word's
-probability follows its smoothed count, so every possible text has a proper
-probability.
+The 1,024 most frequent words are outputs of their own, all others share outputs
+by their last two bytes.  Within such a class the context decides again: its
+words are the leaves of a binary tree, and each step down compares the context
+with a vector of that fork.  The words with a leaf and a context vector of their
+own are those from a count on that grows with the square root of the corpus, so
+their number grows with it too.  The rarer words of a class share a leaf, in
+which their smoothed counts decide.  So every possible text has a proper
+probability, and no step's cost grows with the number of words.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -26,6 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.batches import slices
 from tidepool.llm.tables import saved
 
 END = b""
@@ -37,6 +43,9 @@ NOISE = 32
 BATCH = 4096
 CACHED_WORDS = 200_000
 MAX_HELD = 400_000
+CONTEXTS = 128
+PLACES = 1 << 20
+OWN_START = 0.1
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -65,13 +74,67 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(_count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def least_own_count(n_tokens: int) -> float:
+    """From this count on a word has vectors of its own."""
+    return n_tokens ** 0.5 / 25
+
+
+@dataclass(frozen=True)
+class ClassTrees:
+    """Binary trees that tell the words of each class apart.
+
+    Output numbers from ``N_OUTPUTS`` on are words within a class; ``tops``
+    holds the class of each, and every other output itself.  The path to
+    output i is ``nodes[starts[i]:starts[i + 1]]``, with 1 or -1 for the side
+    taken in ``sides``.  ``odds`` are the forks' log odds by counts alone.
+    """
+
+    tops: np.ndarray
+    starts: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
+
+    def steps(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All steps to the given outputs: position in ``outputs``, fork and side."""
+        first = self.starts[outputs]
+        sizes = self.starts[outputs + 1] - first
+        rows = np.repeat(np.arange(len(outputs)), sizes)
+        at = np.arange(len(rows)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        return rows, self.nodes[at], self.sides[at]
+
+
+def class_trees(tops: np.ndarray, sizes: np.ndarray) -> ClassTrees:
+    """Huffman trees over the words of each class, by the smoothed counts ``sizes``."""
+    members, above, odds = defaultdict(list), {}, []
+    for output, top in enumerate(tops.tolist()):
+        members[top].append((float(sizes[output]), output))
+    for heap in members.values():
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (less, left), (more, right) = heapq.heappop(heap), heapq.heappop(heap)
+            above[left], above[right] = (len(odds), 1), (len(odds), -1)
+            heapq.heappush(heap, (less + more, len(tops) + len(odds)))
+            odds.append(np.log(less / more))
+    starts, steps = [0], []
+    for output in range(len(tops)):
+        while output in above:
+            steps.append(above[output])
+            output = len(tops) + steps[-1][0]
+        starts.append(len(steps))
+    nodes, sides = np.array(steps, np.int64).reshape(-1, 2).T
+    return ClassTrees(tops, np.array(starts), nodes.copy(), sides.astype(np.float32), np.array(odds, np.float32))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Frequent words by rank, and totals over all words.
 
     ``outputs`` and ``counts`` hold each frequent word's output number and
-    count.  ``class_sizes`` is the smoothed count that each output stands for,
-    and so what a word's own smoothed count is divided by.
+    count.  ``class_sizes`` is the smoothed count that each frequent word or
+    class stands for.  ``leaf_sizes`` is the same by output number, without
+    the words that a class tells apart, and so what a word's own smoothed
+    count is divided by.
     """
 
     ranks: dict[bytes, int]
@@ -80,6 +143,8 @@ class Vocabulary:
     n_tokens: int
     n_distinct: int
     class_sizes: np.ndarray
+    leaf_sizes: np.ndarray
+    trees: ClassTrees
 
     def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens' ranks, -1 for those not among the frequent words, and output numbers."""
@@ -95,20 +160,28 @@ def vocabulary(frequent: list[tuple[bytes, int]], class_totals: dict[int, tuple[
     sizes = np.full(N_OUTPUTS, 0.5)
     for i, (n, distinct) in class_totals.items():
         sizes[i] += n + 0.5 * distinct
-    outputs = np.array([rank if rank < N_WORDS else word_class(word) for rank, (word, _) in enumerate(frequent)] + [0])
+    n_tokens = sum(n for n, _ in class_totals.values())
     for rank, (word, n) in enumerate(frequent[:N_WORDS]):
         sizes[word_class(word)] -= n + 0.5
         sizes[rank] = n + 0.5
-    return Vocabulary({word: rank for rank, (word, _) in enumerate(frequent)}, outputs,
-                      np.array([n for _, n in frequent] + [0]), sum(n for n, _ in class_totals.values()),
-                      sum(distinct for _, distinct in class_totals.values()), sizes)
+    own = [(word_class(word), n + 0.5) for word, n in frequent[N_WORDS:] if n >= least_own_count(n_tokens)]
+    leaves = np.concatenate((sizes, [n for _, n in own]))
+    for top, n in own:
+        leaves[top] -= n
+    outputs = [rank if rank < N_WORDS else rank + N_CLASSES if rank < N_WORDS + len(own) else word_class(word)
+               for rank, (word, _) in enumerate(frequent)]
+    tops = np.concatenate((np.arange(N_OUTPUTS), np.array([top for top, _ in own], np.int64)))
+    return Vocabulary({word: rank for rank, (word, _) in enumerate(frequent)}, np.array(outputs + [0]),
+                      np.array([n for _, n in frequent] + [0]), n_tokens,
+                      sum(distinct for _, distinct in class_totals.values()), sizes, leaves, class_trees(tops, leaves))
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Summarise a saved table of token counts.
 
-    The driver receives the class totals and at most 200,000 words: those with
-    counts from a level on that a small histogram of all counts gives.
+    The driver receives the class totals, all words with vectors of their own
+    and besides them at most 200,000 words: those with counts from a level on
+    that a small histogram of all counts gives.
     """
     level = F.floor(F.log2(F.col("n") + 1) * 64)
     held, least = 0, 0
@@ -117,17 +190,24 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
         if held > CACHED_WORDS:
             least = row["level"] + 1
             break
-    frequent = counts.where(level >= least).toPandas().sort_values(["n", "token"], ascending=[False, True])
     ending = F.crc32(F.expr("substring(token, -2, 2)")) % N_CLASSES + N_WORDS
     totals = counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
+    own = F.col("n") >= least_own_count(sum(row["n"] for row in totals))
+    frequent = counts.where((level >= least) | own).toPandas().sort_values(["n", "token"], ascending=[False, True])
     return vocabulary(list(zip(map(bytes, frequent["token"]), frequent["n"].tolist())),
                       {row["class"]: (row["n"], row["distinct"]) for row in totals})
 
 
 class LogBilinear:
-    """The parameters, in one flat array, and how to train them."""
+    """The parameters and how to train them.
 
-    def __init__(self, frequencies: np.ndarray, flat: np.ndarray | None = None):
+    Those of frequent words and classes are in one flat array.  ``own`` has a
+    row for each word within a class, which is added to the class's context
+    vector, then one for each fork of the trees.
+    """
+
+    def __init__(self, frequencies: np.ndarray, trees: ClassTrees | None = None, flat: np.ndarray | None = None,
+                 own: np.ndarray | None = None):
         shares = frequencies / frequencies.sum()
         self.steps = np.cumsum(shares)[:-1].astype(np.float32)
         self.offset = np.log(NOISE * shares).astype(np.float32)
@@ -140,16 +220,30 @@ class LogBilinear:
         self.cuts = np.cumsum([size, size, 2 * DIMENSIONS])
         self.context, self.target, position, self.bias = np.split(flat, self.cuts)
         self.near, self.far = np.split(position, 2)
+        self.trees = trees or class_trees(np.arange(N_OUTPUTS), frequencies)
+        self.n_own = len(self.trees.odds)
+        self.own = np.zeros((2 * self.n_own, DIMENSIONS), np.float32) if own is None else own
+        self.own_squares = np.full_like(self.own, OWN_START)
         self.context, self.target = self.context.reshape(-1, DIMENSIONS), self.target.reshape(-1, DIMENSIONS)
 
+    def given(self, stream: np.ndarray) -> np.ndarray:
+        """The context vector of every token."""
+        vectors = self.context[self.trees.tops[stream]]
+        within = np.flatnonzero(stream >= N_OUTPUTS)
+        vectors[within] += self.own[stream[within] - N_OUTPUTS]
+        return vectors
+
     def learn(self, stream: np.ndarray, rng: np.random.Generator, rate: float = 0.08) -> None:
         """One step of noise-contrastive estimation over running text, with noise shared by all its tokens.
 
-        Every token from the third on is predicted from the two before it.
+        Every token from the third on is predicted from the two before it.  The
+        forks on the way to a word within its class learn by plain likelihood.
         """
+        given, forks, within = self.given(stream), self.trees.steps(stream[2:]), np.flatnonzero(stream >= N_OUTPUTS)
+        words, stream = stream[within] - N_OUTPUTS, self.trees.tops[stream]
         following = stream[2:]
         noise = np.searchsorted(self.steps, rng.random(NOISE, np.float32))
-        given, right, wrong = self.context[stream], self.target[following], self.target[noise]
+        right, wrong = self.target[following], self.target[noise]
         one, two = given[1:-1], given[:-2]
         guess = one * self.near
         guess += two * self.far
@@ -158,19 +252,27 @@ class LogBilinear:
         pull = _sigmoid(guess @ wrong.T + lead[noise])
         wanted = right * push[:, None]
         wanted -= pull @ wrong
+        rows, nodes, sides = forks
+        fork, at_fork = self.own[self.n_own + nodes], guess[rows]
+        missed = (sides * _sigmoid(-sides * (np.einsum("ij,ij->i", at_fork, fork) + self.trees.odds[nodes])))[:, None]
+        wanted += _scatter(rows, fork * missed, len(guess))
         given_slope = np.zeros_like(given)
         given_slope[1:-1] = wanted * self.near
         given_slope[:-2] += wanted * self.far
         slope = np.empty(len(self.flat), np.float32)
         context, target, position, bias = np.split(slope, self.cuts)
-        context[:] = _scatter(stream, given_slope)
-        target[:] = _scatter(following, guess * push[:, None]) - _scatter(noise, pull.T @ guess)
+        context[:] = _scatter(stream, given_slope).ravel()
+        target[:] = (_scatter(following, guess * push[:, None]) - _scatter(noise, pull.T @ guess)).ravel()
         position[:] = np.concatenate((np.einsum("ij,ij->j", wanted, one), np.einsum("ij,ij->j", wanted, two)))
         bias[:] = np.bincount(following, push, N_OUTPUTS) - np.bincount(noise, pull.sum(axis=0), N_OUTPUTS)
         self.squares += slope * slope
         slope /= np.sqrt(self.squares)
         slope *= rate
         self.flat += slope
+        touched, places = np.unique(np.concatenate((words, self.n_own + nodes)), return_inverse=True)
+        slope = _scatter(places, np.concatenate((given_slope[within], at_fork * missed)), len(touched))
+        self.own_squares[touched] += slope * slope
+        self.own[touched] += rate * slope / np.sqrt(self.own_squares[touched])
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores by (near, next) and (far, next), and the log normaliser by (near, far).
@@ -184,6 +286,34 @@ class LogBilinear:
         total = np.exp(near - tops[0]) @ np.exp(far - tops[1]).T
         return near, far, np.log(np.maximum(total, 1e-37)) + tops[0] + tops[1].T
 
+    def normalisers(self, guess: np.ndarray) -> np.ndarray:
+        """The log normaliser of each context, by matrix products over a few contexts at a time."""
+        out, shares, targets = np.empty(len(guess), np.float32), np.exp(self.bias), np.ascontiguousarray(self.target.T)
+        for at in range(0, len(guess), CONTEXTS):
+            scores = guess[at:at + CONTEXTS] @ targets
+            top = scores.max(axis=1, keepdims=True)
+            scores -= top
+            np.exp(scores, out=scores)
+            out[at:at + CONTEXTS] = np.log(scores @ shares) + top[:, 0]
+        return out
+
+    def log_probabilities(self, stream: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Of every output from the third on, given the two before it.
+
+        ``table`` has the normalisers of all contexts without words of a class.
+        """
+        given, following, one, two = self.given(stream), self.trees.tops[stream[2:]], stream[1:-1], stream[:-2]
+        guess = given[1:-1] * self.near + given[:-2] * self.far
+        out = np.einsum("ij,ij->i", guess, self.target[following]) + self.bias[following]
+        listed = (one < N_OUTPUTS) & (two < N_OUTPUTS)
+        out[listed] -= table[one[listed], two[listed]]
+        others = np.flatnonzero(~listed)
+        _, first, places = np.unique(one[others] * len(self.trees.tops) + two[others], return_index=True, return_inverse=True)
+        out[others] -= self.normalisers(guess[others[first]])[places]
+        rows, nodes, sides = self.trees.steps(stream[2:])
+        leaning = np.einsum("ij,ij->i", guess[rows], self.own[self.n_own + nodes]) + self.trees.odds[nodes]
+        return out + np.bincount(rows, np.log(_sigmoid(sides * leaning)), len(out))
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     np.clip(x, -30, 30, out=x)
@@ -193,15 +323,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _scatter(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _scatter(rows: np.ndarray, values: np.ndarray, size: int = N_OUTPUTS) -> np.ndarray:
     places = (rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-    return np.bincount(places, values.ravel(), N_OUTPUTS * DIMENSIONS)
+    return np.bincount(places, values.ravel(), size * DIMENSIONS).reshape(size, DIMENSIONS)
 
 
 def _train(batches: Iterator[pd.DataFrame], words: Broadcast) -> Iterator[pd.DataFrame]:
-    """Train on a task's texts in one pass; yield every parameter with the task's number of tokens."""
+    """Train on a task's texts in one pass; yield every parameter it changed with the task's number of tokens."""
     known: Vocabulary = words.value
-    model, rng, seen = LogBilinear(known.class_sizes), np.random.default_rng(5), 0
+    model, rng, seen = LogBilinear(known.class_sizes, known.trees), np.random.default_rng(5), 0
     end = known.look_up([END])[1]
     waiting = [end, end]
     held = 2
@@ -221,40 +351,50 @@ def _train(batches: Iterator[pd.DataFrame], words: Broadcast) -> Iterator[pd.Dat
         model.learn(np.concatenate(waiting), rng)
         seen += held - 2
     if seen:
-        yield pd.DataFrame({"place": np.arange(len(model.flat)), "value": model.flat.astype(float) * seen, "weight": float(seen)})
+        values = np.concatenate((model.flat, model.own.ravel()))
+        changed = np.flatnonzero(np.concatenate((np.ones(len(model.flat), bool), model.own.ravel() != 0)))
+        for at in range(0, len(changed), PLACES):
+            places = changed[at:at + PLACES]
+            yield pd.DataFrame({"place": places, "value": values[places].astype(float) * seen, "weight": float(seen)})
 
 
 def train_model(texts: DataFrame, words: Vocabulary) -> LogBilinear:
     """Train on all rows of ``texts`` in parallel and average the tasks' parameters by their tokens.
 
     Every task starts from the same values, so the average is a model of its
-    own.  Without texts the model keeps its first values.
+    own.  A word within a class is averaged over the tasks that met it.  Without texts the model keeps its first values.
     """
     shared = texts.sparkSession.sparkContext.broadcast(words)
     parts = texts.select("text").mapInPandas(lambda batches: _train(batches, shared), "place long, value double, weight double")
-    means = parts.groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
+    means = parts.groupBy("place").agg((F.sum("value") / F.sum("weight")).cast("float").alias("value")).toPandas()
+    model = LogBilinear(words.class_sizes, words.trees)
     if means.empty:
-        return LogBilinear(words.class_sizes)
-    return LogBilinear(words.class_sizes, means.sort_values("place")["value"].to_numpy(np.float32))
+        return model
+    values = np.zeros(len(model.flat) + model.own.size, np.float32)
+    values[means["place"]] = means["value"]
+    flat, own = np.split(values, [len(model.flat)])
+    return LogBilinear(words.class_sizes, words.trees, flat, own.reshape(-1, DIMENSIONS))
 
 
 def _score(batches: Iterator[pd.DataFrame], words: Broadcast, model: Broadcast) -> Iterator[pd.DataFrame]:
     """Sum up what a task knows of each text; list its rare words, whose counts are elsewhere."""
-    known, (near, far, normaliser) = words.value, model.value
-    end = int(known.look_up([END])[1][0])
+    known, (trained, table) = words.value, model.value
+    end = known.look_up([END])[1]
     log_count = np.log10(known.counts + 0.5)
-    log_class = np.log10(known.class_sizes)
+    log_leaf = np.log10(known.leaf_sizes)
     for batch in batches:
-        out = []
-        for text in batch["text"]:
-            tokens = tokens_of(text)
-            ranks, outputs = known.look_up(tokens)
-            before = np.concatenate(([end, end], outputs))
-            one, two = before[1:-1], before[:-2]
-            chosen = float((near[one, outputs] + far[two, outputs] - normaliser[one, two]).sum(dtype=float)) / np.log(10)
-            own = float(log_count[ranks[ranks >= 0]].sum())
-            out.append((len(tokens), int((ranks >= 0).sum()), own, chosen - float(log_class[outputs].sum()),
-                        [tokens[i] for i in np.flatnonzero(ranks < 0)]))
+        out, texts = [], [text or "" for text in batch["text"]]
+        for part in slices(texts):
+            tokens = [tokens_of(texts[i]) for i in part]
+            found = [known.look_up(own) for own in tokens]
+            stream = np.concatenate([piece for _, outputs in found for piece in (end, end, outputs)])
+            chosen = trained.log_probabilities(stream, table) / np.log(10)
+            at = 0
+            for own, (ranks, outputs) in zip(tokens, found):
+                choices = float(chosen[at:at + len(own)].sum() - log_leaf[outputs].sum())
+                out.append((len(own), int((ranks >= 0).sum()), float(log_count[ranks[ranks >= 0]].sum()), choices,
+                            [own[i] for i in np.flatnonzero(ranks < 0)]))
+                at += len(own) + 2
         scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "counts", "choices", "rare"])
         yield pd.concat([batch[["doc_id"]].reset_index(drop=True), scores], axis=1)
 
@@ -267,7 +407,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     texts by their counts, others as one unseen word.  A null text is scored
     like an empty one, as an end alone.
 
-    The 200,000 most frequent words travel to every task.  The counts of the
+    The 200,000 most frequent words, and all with vectors of their own, travel to every task.  The counts of the
     rest stay in a table that is joined with the few tokens that need it.
     """
     spark = documents.sparkSession
@@ -276,7 +416,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         counts = spark.createDataFrame([(bytearray(END), 0)], "token binary, n long")
     words = build_vocabulary(counts)
     model = train_model(training, words)
-    shared = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast(model.tables())
+    shared = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast((model, model.tables()[2]))
     parts = documents.select("doc_id", "text").mapInPandas(
         lambda batches: _score(batches, *shared),
         "doc_id long, n_tokens long, n_known long, counts double, choices double, rare array<binary>")
