@@ -66,7 +66,38 @@ def _fill(block: pd.DataFrame) -> pd.DataFrame:
     for size in block["size"]:
         taken.append(size <= left)
         left -= size * taken[-1]
-    return block.loc[taken, ["source", "doc_id"]].assign(extra=1)
+    return block.loc[taken, ["source", "doc_id", "size"]]
+
+
+def _fill_up(documents: DataFrame, rests: dict[str | None, tuple[int, float]]) -> DataFrame:
+    """Choose single documents (source, doc_id, size, draw, block) for the words that each source still misses.
+
+    ``rests`` has a source's first open block and its missing words.  Each
+    round leaves out the documents that are longer than the rest, takes whole
+    blocks of the others while they fit, then single ones of the next blocks.
+    It ends when every document left is longer than the rest.
+    """
+    spark, schema = documents.sparkSession, "source string, doc_id long, size long"
+    chosen = spark.createDataFrame([], schema)
+    while rests:
+        state = spark.createDataFrame([(name, *rest) for name, rest in rests.items()], "name string, start long, rest double")
+        fitting = documents.join(F.broadcast(state), F.col("source").eqNullSafe(F.col("name"))).where("block >= start and size <= rest")
+        earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        sums = fitting.groupBy("source", "rest", "block").agg(F.sum("size").alias("words")).select(
+            "*", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+        cuts = sums.groupBy("source").agg(F.min(F.when(F.expr("before + words > rest"), F.struct("block", "before"))).alias("cut")).collect()
+        if not cuts:
+            break
+        ends = [(row.source, *(row.cut or (None, None))) for row in cuts]
+        fitting = fitting.join(F.broadcast(spark.createDataFrame(ends, "own string, cut long, before long")),
+                               F.col("source").eqNullSafe(F.col("own")))
+        single = fitting.where(f"block between cut and cut + {LAST_BLOCKS - 1}").withColumn("rest", F.expr("rest - before"))
+        taken = saved(fitting.where("cut is null or block < cut").select("source", "doc_id", "size").union(
+            single.groupBy("source").applyInPandas(_fill, schema)), "extras")
+        words = {row.source: row.words for row in taken.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+        rests = {name: (cut + LAST_BLOCKS, rests[name][1] - words.get(name, 0)) for name, cut, _ in ends if cut is not None}
+        chosen = chosen.union(taken)
+    return chosen.select("source", "doc_id", F.lit(1).alias("extra"))
 
 
 def _draw(seed: int) -> Column:
@@ -95,8 +126,10 @@ class Mix:
             extras, F.col("own").eqNullSafe(F.col("extra_source")) & F.col("doc_id").eqNullSafe(F.col("extra_id")), "left")
         copies = F.col("rounds") + F.when(F.col("block") < F.col("cut"), 1).otherwise(F.coalesce("extra", F.lit(0)))
         number = lambda copy: copy * F.col("n_blocks") + F.col("block")
-        shards = F.transform(F.sequence(F.lit(1).cast("long"), copies), lambda copy: F.size(
-            F.filter("ends", lambda end: end <= number(copy - 1))))
+        single = F.floor(_draw(self.seed + 2) * (F.size("ends") + 1)).cast("int")
+        shards = F.transform(F.sequence(F.lit(1).cast("long"), copies), lambda copy: F.when(
+            (copy > F.col("rounds")) & (F.col("block") >= F.col("cut")), single).otherwise(
+            F.size(F.filter("ends", lambda end: end <= number(copy - 1)))))
         return rows.select("row", "source_size", "target", F.when(copies > 0, shards).otherwise(
             F.array().cast("array<int>")).alias("shards"))
 
@@ -107,9 +140,9 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: floa
 
     Sources follow ``weights`` in turn, by code point, null last.  They share
     ``share`` times all words, none above ``most`` times its own.  Documents
-    are taken whole: past its last full block a source fills up with those of
-    the next 16 blocks that still fit.  The same rows and seed give
-    the same mix.  Rows that share a source and doc_id, null included, are
+    are taken whole: past its last full block a source fills up with later
+    ones until none left fits its missing words; these go to random shards.
+    The same rows and seed give the same mix.  Rows that share a source and doc_id, null included, are
     taken together.
 
     The driver holds a few numbers per source, not per document or block.
@@ -131,15 +164,14 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: floa
     rest = F.col("target") - F.col("rounds") * F.col("source_size") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
     cuts = {row.source: row for row in blocks.select("source", "block", "words", rest.alias("rest"))
             .where("rest >= 0 and rest < words").collect()}
-    quotas = np.array([rounds * n + (cuts[name].block + 1 if name in cuts else 0) for name, _, _, rounds, n in plans], dtype=np.int64)
+    quotas = np.array([rounds * n + (cuts[name].block if name in cuts else 0) for name, _, _, rounds, n in plans], dtype=np.int64)
     ends = np.cumsum(split_quotas(quotas, n_shards, np.random.default_rng(seed)), axis=0)[:-1]
-    cut_of = [(int(cuts[name].block), float(cuts[name].rest)) if name in cuts else (0, 0.0) for name, *_ in plans]
     final = spark.createDataFrame(
-        [(*plan, *cut, ends[:, i].tolist()) for i, (plan, cut) in enumerate(zip(plans, cut_of))],
-        schema + ", cut long, rest double, ends array<long>")
-    last = placed.join(F.broadcast(final.select(F.col("source").alias("s"), "cut", "rest")), F.col("source").eqNullSafe(F.col("s")))
-    last = last.where(f"block between cut and cut + {LAST_BLOCKS - 1} and size > 0").groupBy("source", "doc_id", "draw", "rest").agg(F.sum("size").alias("size"))
-    extras = saved(last.groupBy("source").applyInPandas(_fill, "source string, doc_id long, extra int"), "extras")
+        [(*plan, int(cuts[plan[0]].block) if plan[0] in cuts else 0, ends[:, i].tolist()) for i, plan in enumerate(plans)],
+        schema + ", cut long, ends array<long>")
+    later = placed.join(F.broadcast(final.select(F.col("source").alias("own"), "cut")), F.col("source").eqNullSafe(F.col("own")))
+    later = later.where("block >= cut and size > 0").groupBy("source", "doc_id", "draw", "block").agg(F.sum("size").alias("size"))
+    extras = _fill_up(saved(later, "later"), {name: (int(row.block), float(row.rest)) for name, row in cuts.items()})
     return Mix(final, extras, seed)
 
 
