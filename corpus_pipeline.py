@@ -14,7 +14,7 @@ from tidepool.llm.tables import saved
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a main language."""
+    """Drop documents without a letter; mixtures of languages stay."""
     return language_id.keep_identified(docs, language_id.train_languages(docs))
 
 

@@ -30,6 +30,17 @@ def test_languages_and_mixtures(spark, odd_documents, no_documents):
     assert language_id.identify(["text"], language_id.train_languages(no_documents))["lang"][0] == "und"
 
 
+def test_mixtures_and_texts_without_a_model_are_kept(spark, odd_documents, no_documents):
+    third = "la maison et le jardin etaient calmes quand ils sont revenus du marche avec du pain et du lait"
+    rows = [("en", ENGLISH), ("de", GERMAN), ("fr", third)] * 5
+    model = language_id.train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    mixed = " ".join([ENGLISH, GERMAN, third])
+    assert language_id.identify([mixed], model)["share"][0] < 0.5
+    assert language_id.keep_identified(spark.createDataFrame([(mixed,)], "text string"), model).count() == 1
+    kept = language_id.keep_identified(odd_documents, language_id.train_languages(no_documents))
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 3, 8, 9, 9, None])
+
+
 def best_count(word, pieces, unknown):
     """Token counts of the best segmentations, over all ways to cut the word."""
     ways = []

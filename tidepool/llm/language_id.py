@@ -170,7 +170,9 @@ def language_of(text: Column, model: LanguageModel, penalty: float = 3.0) -> Col
     return found(text)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """Rows whose text has a main language that makes up at least ``min_share`` of it."""
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows whose text is in a known language or a mixture of them; with an empty model, those with a letter."""
+    if not model.languages:
+        return documents.where(F.col("text").rlike("\\p{L}"))
     found = documents.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
-    return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.share") >= min_share)).select("row.*")
+    return found.where(F.col("found.lang") != UNDETERMINED).select("row.*")
