@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
-    decontamination, language_id, line_dedup, line_quality, mixing, neural_lm, page_text, sharding, simhash, token_counts,
+    conversation_tree, decontamination, language_id, line_dedup, line_quality, mixing, neural_lm, page_text, private_data,
+    sharding, simhash, token_counts, whitening,
 )
 
 
@@ -90,3 +91,36 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id")) == 1
     return neural_lm.score_texts(documents, documents.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, with what caching it would save and a digest of those that end there."""
+    tree = conversation_tree.prefix_tree(turns, conversations)
+    ends = conversation_tree.digest_of_ends(tree).withColumnRenamed("node_conv_id", "conv_id")
+    return tree.nodes.join(ends, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """The first 16 whitened components of every vector (vec_id, vector), with how exact they are."""
+    model = whitening.fit_whitening(vectors.select("vector"), 16)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, model.explained.tolist())), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data in every document: counts, places and a digest of the places of the four plain kinds."""
+    documents = read(spark, data_dir, "documents")
+    found = documents.select("doc_id", private_data.find_private_data(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda span: span["kind"].isin(*private_data.PLAIN_KINDS))
+    return found.select("doc_id", *[
+        F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in private_data.PLAIN_KINDS], F.sha2(_places(plain), 256).alias("base_sha256"), _places(F.col("found")).alias("spans"))
+
+
+def _places(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
