@@ -90,3 +90,13 @@ def test_label_boundaries(spark):
     got = [r.l for r in df.select(se.sentiment_label(F.col("s")).alias("l")).collect()]
     assert got == ["NOT_UNDERSTOOD", "NEGATIVE", "NEUTRAL", "POSITIVE", "VERY_POSITIVE",
                    "NOT_UNDERSTOOD", "VERY_NEGATIVE", "VERY_POSITIVE", "NOT_UNDERSTOOD"]
+
+
+def test_tag_count_spans_follow_entries_and_exits(spark):
+    at = lambda second: T0 + timedelta(seconds=second)
+    tokens = spark.createDataFrame([("#a", at(300.5)), ("#a", at(360.2)), ("#b", at(0)), ("#b", at(300)), ("#b", at(301))],
+                                   "tag string, received_at timestamp")
+    since = lambda name: F.unix_seconds(name) - int(T0.timestamp())
+    spans = {tuple(r) for r in so.tag_count_spans(tokens).select("tag", since("first_start"), since("last_start"), "n").collect()}
+    assert spans == {("#a", 1, 60, 1), ("#a", 61, 300, 2), ("#a", 301, 360, 1),
+                     ("#b", -299, 1, 1), ("#b", 2, 300, 2), ("#b", 301, 301, 1)}

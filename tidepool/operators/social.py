@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import hashtag_tokens as _hashtag_tokens
 from tidepool.operators.ranking import global_rank, top_k
-from tidepool.operators.windows import sliding_counts
+from tidepool.operators.windows import count_spans, sliding_counts, spans_to_windows, step_counts, top_spans
 
 DEFAULT_REQUIRED_TAGS = ("#bigdata", "#food")
 
@@ -35,6 +35,19 @@ def window_tag_counts(tokens: DataFrame, length: str = "300 seconds",
     return sliding_counts(tokens, "received_at", "tag", length, slide)
 
 
+def tag_count_spans(tokens: DataFrame, length: str = "300 seconds", slide: str = "1 second") -> DataFrame:
+    """Each tag's windowed count as spans of window starts over which it stays the same."""
+    spans = count_spans(step_counts(tokens, "received_at", "tag", slide), "tag", length, slide)
+    return spans.select("tag", F.timestamp_seconds("first").alias("first_start"),
+                        F.timestamp_seconds("last").alias("last_start"), "n")
+
+
+def trending_tags_per_step(per_step: DataFrame, k: int = 10, length: str = "300 seconds", slide: str = "1 second") -> DataFrame:
+    """As ``trending_tags``, from counts per step and without writing out all windows of all tags."""
+    top = top_spans(count_spans(per_step, "tag", length, slide, by_block=True), "tag", slide, k)
+    return spans_to_windows(top, length, slide).select("window_start", "window_end", "rank", "tag", "n")
+
+
 def trending_tags(window_counts: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent tags of each window, ties by tag."""
     ranked = top_k(window_counts, ["window_start"], [F.desc("n"), F.asc("tag")], k)

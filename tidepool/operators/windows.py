@@ -4,16 +4,16 @@ Windows start at multiples of the slide since 1970-01-01 UTC and are
 half-open: a row at time t is in every window with start <= t < start +
 length.  ``F.window`` is used wherever a streaming query must know that the
 window follows its watermarked column; for long windows with a short slide
-on tables, rows are first counted per slide and only the counts are copied
-into the windows that hold them.
+on tables, counts are kept as spans of windows with the same count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_to, seconds
+from tidepool.operators.ranking import top_k
 
 
 def window_column(ts: Column, length: str, slide: str) -> Column:
@@ -37,38 +37,84 @@ def windowed_partials(df: DataFrame, ts: str, length: str, slide: str,
 def sliding_counts(df: DataFrame, ts: str, key: str, length: str, slide: str) -> DataFrame:
     """Occurrences of each key per sliding window, only where positive.
 
-    Rows are first counted per (slide step, key); each count is then copied
-    into the length/slide windows that contain its step and summed.  The
-    copy happens after the first aggregation, so a burst of identical keys
-    in one step is copied once, not once per row.
+    Rows are first counted per (slide step, key), and the windows are then
+    written out from the spans in which a count stays the same.
     """
-    length_s, slide_s = seconds(length), seconds(slide)
-    if length_s % slide_s != 0:
+    if seconds(length) % seconds(slide) != 0:
         counted = df.groupBy(window_column(F.col(ts), length, slide).alias("window"), key) \
             .agg(F.count(F.lit(1)).alias("n"))
         return flatten_window(counted)
-    per_step = (df.groupBy(floor_to(F.col(ts), slide_s).alias("step_start"), key)
-                .agg(F.count(F.lit(1)).alias("n")))
-    return steps_to_windows(per_step, key, length, slide)
+    spans = count_spans(step_counts(df, ts, key, slide), key, length, slide, by_block=True)
+    return spans_to_windows(spans, length, slide).select("window_start", "window_end", key, "n")
 
 
-def steps_to_windows(per_step: DataFrame, key: str, length: str, slide: str) -> DataFrame:
-    """Sum per-step counts (``step_start``, key, ``n``) into the sliding
-    windows holding each step; the length must be a multiple of the slide.
+def step_counts(df: DataFrame, ts: str, key: str, slide: str) -> DataFrame:
+    """Occurrences (``step_start``, key, ``n``) of each key per step of the slide."""
+    return (df.groupBy(floor_to(F.col(ts), seconds(slide)).alias("step_start"), key)
+            .agg(F.count(F.lit(1)).alias("n")))
 
-    Windows are grouped into blocks of about an hour by their start.  A count
-    moves once to each of the one or two blocks that use it and is only copied
-    into windows there, so the shuffle carries counts, not copies.
+
+def block_seconds(slide: str) -> int:
+    """Windows are handled in blocks of about an hour by their start."""
+    return seconds(slide) * -(-3600 // seconds(slide))
+
+
+def blocks_of(step_start: Column, length: str, slide: str) -> Column:
+    """The blocks that hold windows with this step, as an array of at most a few numbers."""
+    step, block = F.unix_seconds(step_start), block_seconds(slide)
+    return F.sequence(F.floor((step - seconds(length) + seconds(slide)) / block), F.floor(step / block))
+
+
+def count_spans(per_step: DataFrame, key: str, length: str, slide: str, by_block: bool = False) -> DataFrame:
+    """The longest runs of sliding windows over which a key's count stays the same and above 0.
+
+    Returns (key, ``first``, ``last``, ``n``), the first and last window start in
+    seconds since 1970.  A step's count enters with the first window that holds
+    the step and leaves after the last, so a running sum over these changes gives
+    the count, and no window is ever added up.  A key has at most two changes per
+    step, however often it occurs.  The length must be a multiple of the slide.
+
+    ``by_block`` adds a column ``block`` and cuts the runs at its edges, which
+    lets several tasks share a key.
     """
-    length_s, slide_s = seconds(length), seconds(slide)
-    block_s = slide_s * -(-3600 // slide_s)
+    length_s, slide_s, block_s = seconds(length), seconds(slide), block_seconds(slide)
     step = F.unix_seconds("step_start")
-    blocks = F.sequence(F.floor((step - (length_s - slide_s)) / block_s), F.floor(step / block_s))
-    placed = per_step.select(key, F.col("n").alias("_c"), step.alias("_step"), F.explode(blocks).alias("block")).repartition("block")
-    first = F.greatest(F.col("_step") - (length_s - slide_s), F.col("block") * block_s)
-    last = F.least(F.col("_step"), (F.col("block") + 1) * block_s - slide_s)
-    expanded = placed.select("block", key, "_c", F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("_start"))
-    return (expanded.groupBy("block", "_start", key)
-            .agg(F.sum("_c").cast("long").alias("n"))
-            .select(F.timestamp_seconds("_start").alias("window_start"),
-                    F.timestamp_seconds(F.col("_start") + length_s).alias("window_end"), key, "n"))
+    enters, leaves = step - (length_s - slide_s), step + slide_s
+    keys = [key]
+    if by_block:
+        keys = ["block", key]
+        per_step = per_step.select("*", F.explode(blocks_of(F.col("step_start"), length, slide)).alias("block"))
+        enters = F.greatest(enters, F.col("block") * block_s)
+        leaves = F.least(leaves, (F.col("block") + 1) * block_s)
+    changes = F.array(*[F.struct(at.alias("first"), change.alias("change")) for at, change in ((enters, F.col("n")), (leaves, -F.col("n")))])
+    changed = (per_step.select(*keys, F.inline(changes)).groupBy(*keys, "first")
+               .agg(F.sum("change").alias("change")).where("change <> 0"))
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    return changed.select(
+        *keys, "first", (F.lead("first").over(in_order) - slide_s).alias("last"),
+        F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("n")).where("n > 0")
+
+
+def top_spans(spans: DataFrame, key: str, slide: str, k: int) -> DataFrame:
+    """The ``k`` highest counts of every window, ties by key, with their ``rank`` from 1.
+
+    ``spans`` come from ``count_spans`` with blocks, and so do the result's.
+    Between two neighbouring changes in a block the ranks stay the same, so they
+    are found once for each such stretch and not for each window.
+    """
+    edges = spans.groupBy("block").agg(F.array_sort(F.array_union(
+        F.collect_set("first"), F.collect_set(F.col("last") + seconds(slide)))).alias("edges"))
+    stretches = edges.select("block", F.transform("edges", lambda edge, i: F.struct(
+        edge.alias("first"), (F.get("edges", i + 1) - seconds(slide)).alias("last"))).alias("stretches"))
+    within = F.filter("stretches", lambda s: (s["first"] >= F.col("first")) & (s["last"] <= F.col("last")))
+    pieces = spans.join(stretches, "block").select("block", key, "n", F.explode(within).alias("piece"))
+    return top_k(pieces.select("block", "piece.first", "piece.last", key, "n"), ["block", "first"], [F.desc("n"), F.asc(key)], k)
+
+
+def spans_to_windows(spans: DataFrame, length: str, slide: str) -> DataFrame:
+    """One row per window (``window_start``, ``window_end``) for each of the spans ``first`` to ``last``."""
+    starts = F.sequence("first", "last", F.lit(seconds(slide)).cast("long"))
+    rest = [name for name in spans.columns if name not in ("block", "first", "last")]
+    return spans.select(*rest, F.explode(starts).alias("_start")).select(
+        F.timestamp_seconds("_start").alias("window_start"),
+        F.timestamp_seconds(F.col("_start") + seconds(length)).alias("window_end"), *rest)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import social as so
 from tidepool.operators.sentiment import distinct_posts, sentence_rollups
+from tidepool.operators.windows import step_counts
 from tidepool.session import use_utc
 from tidepool.sources.tables import read_table
 
@@ -47,8 +48,13 @@ def window_tag_counts(spark: SparkSession, data_dir: str, length: str = WINDOW_L
 def trending_tags(spark: SparkSession, data_dir: str, k: int = TOP_K, length: str = WINDOW_LENGTH,
                   slide: str = WINDOW_SLIDE) -> DataFrame:
     """The k most frequent hashtags of every window."""
-    counts = so.window_tag_counts(so.hashtag_tokens(_posts(spark, data_dir)), length, slide)
-    return so.trending_tags(counts, k)
+    per_step = step_counts(so.hashtag_tokens(_posts(spark, data_dir)), "received_at", "tag", slide)
+    return so.trending_tags_per_step(per_step, k, length, slide)
+
+
+def tag_count_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rise and fall of every hashtag: spans of time in which its five-minute count stays the same."""
+    return so.tag_count_spans(so.hashtag_tokens(_posts(spark, data_dir)), WINDOW_LENGTH, WINDOW_SLIDE)
 
 
 def posts_with_tags(spark: SparkSession, data_dir: str,
@@ -107,6 +113,13 @@ SELECT window_start, window_end, rank, tag, CAST(n AS BIGINT) AS n FROM (
   FROM window_counts)
 WHERE rank <= 10"""
 
+# A run of neighbouring windows with the same count keeps the distance between window and row number.
+TAG_COUNT_SPANS_SQL = TOKENS_CTE + """
+SELECT tag, min(window_start) AS first_start, max(window_start) AS last_start, CAST(n AS BIGINT) AS n
+FROM (SELECT *, epoch_us(window_start) // 1000000 - row_number() OVER (PARTITION BY tag, n ORDER BY window_start) AS run
+      FROM window_counts)
+GROUP BY tag, n, run"""
+
 POSTS_WITH_TAGS_SQL = """
 SELECT post_id, text FROM posts
 WHERE list_has_all(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool import sinks
-from tidepool.functions.time import floor_to, seconds
 from tidepool.operators import social as so
-from tidepool.operators.windows import steps_to_windows
+from tidepool.operators.windows import blocks_of, count_spans, spans_to_windows, step_counts, top_spans
 from tidepool.plans.sentiment import enrich
 from tidepool.session import new_run_dir, use_utc
 from tidepool.sources.tables import read_table, stream_table
@@ -28,9 +27,10 @@ STEP_COUNT_SCHEMA = T.StructType([
 ])
 
 
+# Ranks that hold for all windows starting from ``first`` to ``last``, in seconds since 1970.
 TOP_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("rank", T.IntegerType()), T.StructField("tag", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("block", T.LongType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
+    T.StructField("tag", T.StringType()), T.StructField("n", T.LongType()), T.StructField("rank", T.IntegerType()),
 ])
 
 
@@ -55,27 +55,21 @@ def trending_tags_stream(posts: DataFrame, output: str, top: str, checkpoint: st
 
     Each batch writes its own counts per (step, tag) to ``output``; a step's
     count is the sum over all batches, so posts count in whatever order they
-    arrive.  The batch then ranks every window that it touched and writes the
-    top ``k`` tags to ``top``.  ``preview_rows`` also prints the newest of them.
+    arrive.  The batch then ranks the hours of windows that it touched, and only
+    those, and writes their top ``k`` tags to ``top``.  ``preview_rows`` also
+    prints the top rows of the newest windows.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        sinks.write_batch(so.hashtag_tokens(df).groupBy(
-            floor_to(F.col("received_at"), seconds(slide)).alias("step_start"), "tag").agg(
-                F.count(F.lit(1)).alias("n")), output, batch_id)
-        span = F.expr(f"INTERVAL {seconds(length)} SECONDS")
-        first, last = read_batches(spark, output, STEP_COUNT_SCHEMA).where(F.col("batch_id") == batch_id).agg(
-            F.min("step_start") - span, F.max("step_start") + span).first()
-        if first is None:
-            return
-        around = read_merged(spark, output, STEP_COUNT_SCHEMA).where(
-            F.col("step_start").between(F.lit(first), F.lit(last)))
-        windows = steps_to_windows(_sum_steps(around), "tag", length, slide).where(
-            (F.col("window_start") > F.lit(first)) & (F.col("window_start") <= F.lit(last) - span))
-        sinks.write_batch(so.trending_tags(windows, k), top, batch_id)
+        sinks.write_batch(step_counts(so.hashtag_tokens(df), "received_at", "tag", slide), output, batch_id)
+        blocks = F.explode(blocks_of(F.col("step_start"), length, slide)).alias("block")
+        touched = read_batches(spark, sinks.batch_folder(output, batch_id), STEP_COUNT_SCHEMA).select(blocks).distinct()
+        steps = _sum_steps(read_merged(spark, output, STEP_COUNT_SCHEMA))
+        spans = count_spans(steps, "tag", length, slide, by_block=True).join(touched, "block", "left_semi")
+        sinks.write_batch(top_spans(spans, "tag", slide, k).select(TOP_SCHEMA.fieldNames()), top, batch_id)
         if preview_rows:
-            written = read_batches(spark, top, TOP_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
-            sinks.preview(written.orderBy(F.desc("window_start"), "rank"), preview_rows)
+            written = spans_to_windows(read_batches(spark, sinks.batch_folder(top, batch_id), TOP_SCHEMA), length, slide)
+            sinks.preview(written.drop("batch_id").orderBy(F.desc("window_start"), "rank"), preview_rows)
         merge_batches(spark, output, STEP_COUNT_SCHEMA, batch_id, merge_every, _sum_steps)
     return start(posts.writeStream.foreachBatch(each_batch(batch)), checkpoint, trigger)
 
@@ -84,11 +78,12 @@ def _sum_steps(steps: DataFrame) -> DataFrame:
     return steps.groupBy("step_start", "tag").agg(F.sum("n").alias("n"))
 
 
-def read_trending_tags(spark: SparkSession, top: str) -> DataFrame:
-    """Top tags of every sliding window: for each, the ranks that the last batch to touch it wrote."""
-    newest = (read_batches(spark, top, TOP_SCHEMA).groupBy("window_start", "window_end", "rank")
-              .agg(F.max_by(F.struct("tag", "n"), "batch_id").alias("newest")))
-    return newest.select("window_start", "window_end", "rank", "newest.*")
+def read_trending_tags(spark: SparkSession, top: str, length: str = "300 seconds", slide: str = "1 second") -> DataFrame:
+    """Top tags of every sliding window: for each hour, what the last batch to touch it wrote."""
+    written = read_batches(spark, top, TOP_SCHEMA)
+    newest = written.groupBy("block").agg(F.max("batch_id").alias("batch_id"))
+    spans = written.join(newest, ["block", "batch_id"], "left_semi").drop("batch_id")
+    return spans_to_windows(spans, length, slide).select("window_start", "window_end", "rank", "tag", "n")
 
 
 def run_post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
