@@ -6,7 +6,7 @@ logic here works on any DataFrame with ``key`` and ``value`` columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,37 @@ def upsert(store: DataFrame, writes: DataFrame) -> DataFrame:
     stored one; keys compare as exact text; new keys are added."""
     merged = store.select("key", F.col("value").alias("stored")).join(last_writes(writes), "key", "full")
     return merged.select("key", F.coalesce("last_value", "stored").cast("int").alias("value"))
+
+
+def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history of every key after further writes, in whatever order they come.
+
+    ``changes`` and ``history`` hold writes (write_id, written_at, key, value);
+    a stored value without a time comes before all others.  Null values change
+    nothing.  Of a key's writes at one instant the last by write_id stays.  The
+    result also has ``begins``, whether the write began a period with a new
+    value, and ``valid_to``, when that period ended.  Writes that repeat a value
+    are kept, as an earlier write that comes later may give them an effect.
+    """
+    columns = ["key", "written_at", "write_id", "value"]
+    writes = history.select(columns).unionByName(changes.select(columns)).where("value is not null")
+    last = writes.groupBy("key", "written_at").agg(
+        F.max(F.struct(F.coalesce("write_id", F.lit(-(2 ** 63))).alias("order"), "write_id", "value")).alias("last"))
+    in_order = Window.partitionBy("key").orderBy("written_at")
+    marked = last.select("key", "written_at", "last.write_id", "last.value").withColumn(
+        "begins", ~F.lag("value").over(in_order).eqNullSafe(F.col("value")))
+    later = Window.partitionBy("key").orderBy(F.desc("written_at")).rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.last(F.when(F.col("begins"), F.col("written_at")), ignorenulls=True).over(later)
+    return marked.withColumn("valid_to", F.when(F.col("begins"), ended))
+
+
+def value_periods(history: DataFrame) -> DataFrame:
+    """Periods with one unchanged value from the rows of ``merge_history``."""
+    return history.where("begins").select("key", "value", F.col("written_at").alias("valid_from"), "valid_to")
+
+
+def values_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The table (key, value) as it was right after ``moment``; keys without a value then are missing."""
+    periods = value_periods(history)
+    began = F.coalesce(F.col("valid_from") <= moment, F.lit(True))
+    return periods.where(began & F.coalesce(F.col("valid_to") > moment, F.lit(True))).select("key", "value")

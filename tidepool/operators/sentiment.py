@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import letter_tokens, sentences
+from tidepool.operators.ranking import top_k
 
 NOT_UNDERSTOOD = "NOT_UNDERSTOOD"
 # Label of each score band [k, k + 1), k = 0..4, lowest first.
@@ -122,3 +123,15 @@ def detect_sentiment(posts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...]
              .otherwise(F.coalesce(F.col("_w"), F.lit(float("nan")))))
     return per_post.select("post_id", *keep, score.alias("weighted_score"),
                            sentiment_label(score).alias("label"))
+
+
+def review_sheet(posts: DataFrame, labels: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` random posts of each label, or all where there are no more.
+
+    A hash of the id and the seed puts the posts in random order, and the first
+    of each label are drawn.  Spark cuts every task's rows to ``n`` per label
+    before they move, so the draw doesn't depend on how the table is divided.
+    """
+    order = [F.xxhash64(F.lit(seed), "post_id"), F.col("post_id")]
+    drawn = top_k(labels.select("post_id", "label"), ["label"], order, n).drop("rank")
+    return posts.select("post_id", "text").join(drawn, "post_id").dropDuplicates(["post_id"]).select("post_id", "label", "text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,3 +132,31 @@ def author_summary(posts: DataFrame, rollups: DataFrame) -> DataFrame:
     uses = named.select("author", F.explode(_entity_tags()).alias("tag")).groupBy("author", "tag").agg(F.count(F.lit(1)).alias("n"))
     top = uses.groupBy("author").agg(F.min_by("tag", F.struct(-F.col("n"), F.col("tag"))).alias("top_tag"))
     return totals.join(top, "author", "left")
+
+
+def summarise_tags(days: DataFrame, share: float) -> DataFrame:
+    """One summary of fixed size per day from (day, tag) rows: the exact number of rows and a sketch of frequent tags.
+
+    The sketch tracks the counts of about 14 / ``share`` tags and is off by less
+    than a fifth of ``share`` times the total, however many tags there are.
+    """
+    tracked = math.ceil(14 / share)
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias("total"),
+                                   F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("tags"))
+
+
+def combine_tag_summaries(summaries: DataFrame, period: Column) -> DataFrame:
+    """Summaries of longer periods, as exact as those of days; ``period`` replaces ``day``."""
+    return summaries.groupBy(period.alias("day")).agg(
+        F.sum("total").alias("total"), F.expr("approx_top_k_combine(tags)").alias("tags"))
+
+
+def frequent_tags(summaries: DataFrame, share: float) -> DataFrame:
+    """Tags that make up ``share`` of a summary's total, with estimated counts.
+
+    None is missing and none has less than half of that share.  The threshold
+    lies between the two, so neither the sketch nor rounding can cross them.
+    """
+    top = F.expr(f"approx_top_k_estimate(tags, {math.ceil(2 / share)})")
+    return (summaries.select("day", "total", F.inline(top)).where(F.col("count") >= 0.75 * share * F.col("total"))
+            .select("day", F.col("item").alias("tag"), F.col("count").alias("n"), "total"))

@@ -111,6 +111,11 @@ def tag_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("tag", "day", "label").agg(F.count(F.lit(1)).alias("posts")))
 
 
+def sentiment_review_sheet(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 17) -> DataFrame:
+    """Equally many random posts of each sentiment label, for people to check."""
+    return se.review_sheet(read_table(spark, data_dir, "posts"), detect_sentiment(spark, data_dir), n, seed)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect) over the raw tables.
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import social as so
 from tidepool.operators.sentiment import distinct_posts, sentence_rollups
 from tidepool.operators.windows import step_counts
-from tidepool.session import use_utc
+from tidepool.session import new_run_dir, use_utc
+from tidepool.sinks import table_sink
 from tidepool.sources.tables import read_table
 
 WINDOW_LENGTH = "300 seconds"
@@ -84,6 +85,12 @@ def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return so.author_summary(posts, sentence_rollups(read_table(spark, data_dir, "sentence_scores")))
 
 
+def frequent_tags_daily(spark: SparkSession, data_dir: str, share: float = 0.01, output: str | None = None) -> DataFrame:
+    """Each day's most used hashtags, from summaries that are kept under ``output``."""
+    days = so.lower_tags_by_day(_posts(spark, data_dir)).select("day", "tag")
+    return so.frequent_tags(table_sink(so.summarise_tags(days, share), output or new_run_dir(spark, "tag_summaries")), share)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect) over the raw tables.
 

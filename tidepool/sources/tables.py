@@ -84,6 +84,13 @@ KV_WRITES = T.StructType([
     T.StructField("value", T.IntegerType()),
 ])
 
+# Every effective write of the keyed table, with the period that it began.
+KV_HISTORY = T.StructType([
+    *KV_WRITES.fields,
+    T.StructField("begins", T.BooleanType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 COURSES = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
