@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.numbers import decimal_text
 from tidepool.functions.time import iso_instant
+from tidepool.operators import learned_sentiment as learned
 from tidepool.operators import sentiment as se
-from tidepool.session import use_utc
+from tidepool.session import new_run_dir, use_utc
+from tidepool.sinks import table_sink
 from tidepool.sources.tables import read_table
 
 
@@ -111,6 +113,21 @@ def tag_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("tag", "day", "label").agg(F.count(F.lit(1)).alias("posts")))
 
 
+def learned_sentence_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A class for every sentence, learned from the given scores of other posts.
+
+    A model of all given scores is saved under ``model_path``, if there are
+    any; ``learned_sentiment.score_with`` scores the sentences of new posts with it.
+    """
+    posts = se.distinct_posts(_posts(spark, data_dir))
+    labelled = learned.labelled_sentences(se.split_sentences(posts), read_table(spark, data_dir, "sentence_scores"))
+    labelled = table_sink(labelled, new_run_dir(spark, "labelled_sentences"))
+    model = learned.train_sentence_model(labelled)
+    if model is not None:
+        model.save(model_path or new_run_dir(spark, "sentence_model"))
+    return learned.score_unseen(labelled).select("post_id", "position", "length", "score")
+
+
 def sentiment_review_sheet(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 17) -> DataFrame:
     """Equally many random posts of each sentiment label, for people to check."""
     return se.review_sheet(read_table(spark, data_dir, "posts"), detect_sentiment(spark, data_dir), n, seed)
