@@ -79,6 +79,22 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _grouped(documents: DataFrame, width: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row, and each fingerprint's (group, component_id).
+
+    A group goes by a fingerprint, so it has a name even if none of its rows has a doc_id.
+    """
+    rows = saved(documents.select("doc_id", fingerprint_of(F.col("text"), width).alias("fingerprint")), "fingerprints")
+    firsts = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    groups = saved(connected_components(near_fingerprints(firsts, max_distance))
+                   .join(firsts, F.col("node") == F.col("fingerprint")).select("fingerprint", "component", "first"), "groups")
+    names = groups.groupBy("component").agg(F.min("first").alias("name"))
+    names = groups.join(names, "component").select("fingerprint", "component", "name")
+    labels = firsts.join(names, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), F.coalesce("name", "first").alias("component_id"))
+    return rows, saved(labels, "groups")
+
+
 def near_duplicates(documents: DataFrame, width: int = 3, max_distance: int = 3) -> DataFrame:
     """Fingerprint every document and label its group of near duplicates.
 
@@ -89,26 +105,24 @@ def near_duplicates(documents: DataFrame, width: int = 3, max_distance: int = 3)
     fingerprint 0 and form a group.  A null doc_id is never a component's
     name; a group of such rows alone has a null one.
     """
-    rows = saved(documents.select("doc_id", fingerprint_of(F.col("text"), width).alias("fingerprint")), "fingerprints")
-    firsts = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    groups = saved(connected_components(near_fingerprints(firsts, max_distance))
-                   .join(firsts, F.col("node") == F.col("fingerprint")).select("fingerprint", "component", "first"), "groups")
-    names = groups.groupBy("component").agg(F.min("first").alias("name"))
-    names = groups.join(names, "component").select("fingerprint", "name")
-    labels = saved(firsts.join(names, "fingerprint", "left")
-                   .select("fingerprint", F.coalesce("name", "first").alias("component_id")), "groups")
+    rows, labels = _grouped(documents, width, max_distance)
     return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id; rows without one come last.
 
-    Of rows that share a doc_id one stays.  Rows without a doc_id stay, as no
-    decision can name them.
+    A doc_id that only one row has names that row's decision.  Rows that share
+    a doc_id or have none are decided by their own fingerprints, so different
+    texts under one doc_id both stay.
     """
-    groups = near_duplicates(documents, width, max_distance).where("doc_id is not null")
-    decided = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.col("doc_id") != F.col("component_id")).alias("drop"))
-    decided = saved(decided.where("drop or n > 1").select("doc_id", "drop"), "dropped")
-    repeated = documents.join(decided.where("not drop"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    single = documents.join(decided, "doc_id", "left_anti")
-    return single.select(documents.columns).union(repeated.select(documents.columns))
+    rows, labels = _grouped(documents, width, max_distance)
+    decided = rows.where("doc_id is not null").join(labels, "fingerprint").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max(F.col("doc_id") != F.col("component_id")).alias("drop"))
+    decided = saved(decided.where("drop or n > 1").select("doc_id", "n"), "dropped")
+    kept = documents.where("doc_id is not null").join(decided, "doc_id", "left_anti").select(documents.columns)
+    shared = documents.join(decided.where("n > 1"), "doc_id", "left_semi").select(documents.columns)
+    unnamed = shared.union(documents.where("doc_id is null")).select(F.struct("*").alias("row"))
+    unnamed = unnamed.select("row", fingerprint_of(F.col("row.text"), width).alias("fingerprint")).join(labels, "fingerprint")
+    first = unnamed.where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["group"])
+    return kept.union(first.select("row.*"))
