@@ -140,7 +140,8 @@ def test_probabilities_of_words_within_classes_sum_to_one():
     assert n_outputs == neural_lm.N_CLASSES + 3000
     for _ in range(5):
         model.learn(rng.integers(0, n_outputs, 2000), rng)
-    table = model.tables()[2]
+    table = model.context_normalisers()
+    assert np.allclose(table, model.tables()[2], atol=1e-4)
     for context in ([3, 8], [n_outputs - 1, 8], [2100, 2900]):
         stream = np.array([[*context, i] for i in range(n_outputs)]).ravel()
         assert math.isclose(np.exp(model.log_probabilities(stream, table)[::3]).sum(), 1, rel_tol=1e-3)

@@ -41,7 +41,7 @@ N_OUTPUTS = N_WORDS + N_CLASSES
 DIMENSIONS = 16
 NOISE = 32
 BATCH = 4096
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 MAX_HELD = 400_000
 CONTEXTS = 128
 PLACES = 1 << 20
@@ -180,7 +180,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Summarise a saved table of token counts.
 
     The driver receives the class totals, all words with vectors of their own
-    and besides them at most 200,000 words: those with counts from a level on
+    and besides them at most 100,000 words: those with counts from a level on
     that a small histogram of all counts gives.
     """
     level = F.floor(F.log2(F.col("n") + 1) * 64)
@@ -286,6 +286,20 @@ class LogBilinear:
         total = np.exp(near - tops[0]) @ np.exp(far - tops[1]).T
         return near, far, np.log(np.maximum(total, 1e-37)) + tops[0] + tops[1].T
 
+    def context_normalisers(self) -> np.ndarray:
+        """The log normaliser by (near, far) as in ``tables``, a few contexts at a time and without the scores."""
+        far = (self.context * self.far) @ self.target.T
+        far_top = far.max(axis=1)
+        far -= far_top[:, None]
+        shares = np.exp(far, out=far).T
+        out = np.empty((N_OUTPUTS, N_OUTPUTS), np.float32)
+        for at in range(0, N_OUTPUTS, CONTEXTS):
+            near = (self.context[at:at + CONTEXTS] * self.near) @ self.target.T + self.bias
+            top = near.max(axis=1, keepdims=True)
+            total = np.exp(near - top) @ shares
+            out[at:at + CONTEXTS] = np.log(np.maximum(total, 1e-37)) + top + far_top
+        return out
+
     def normalisers(self, guess: np.ndarray) -> np.ndarray:
         """The log normaliser of each context, by matrix products over a few contexts at a time."""
         out, shares, targets = np.empty(len(guess), np.float32), np.exp(self.bias), np.ascontiguousarray(self.target.T)
@@ -407,7 +421,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     texts by their counts, others as one unseen word.  A null text is scored
     like an empty one, as an end alone.
 
-    The 200,000 most frequent words, and all with vectors of their own, travel to every task.  The counts of the
+    The 100,000 most frequent words, and all with vectors of their own, travel to every task.  The counts of the
     rest stay in a table that is joined with the few tokens that need it.
     """
     spark = documents.sparkSession
@@ -416,7 +430,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         counts = spark.createDataFrame([(bytearray(END), 0)], "token binary, n long")
     words = build_vocabulary(counts)
     model = train_model(training, words)
-    shared = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast((model, model.tables()[2]))
+    shared = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast((model, model.context_normalisers()))
     parts = documents.select("doc_id", "text").mapInPandas(
         lambda batches: _score(batches, *shared),
         "doc_id long, n_tokens long, n_known long, counts double, choices double, rare array<binary>")
