@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 
 def slices(texts: Sequence[str], budget: int = SLICE_CHARS) -> Iterator[range]:
