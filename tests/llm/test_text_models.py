@@ -102,6 +102,22 @@ def test_quality_counts_and_verdict(spark, odd_documents):
     assert judged.count() == odd_documents.count()
 
 
+def test_lines_are_told_apart_within_a_text():
+    """Only whole texts are labelled, and most bad ones hold a good line as well."""
+    rng = random.Random(6)
+    plain = lambda: " ".join(rng.choices(ENGLISH.split(), k=rng.randint(6, 14))) + "."
+    # Made-up junk: words glued to symbols, as broken pages have them.
+    junk = lambda: " | ".join(f"{word}###" for word in rng.choices(ENGLISH.split(), k=rng.randint(6, 14)))
+    good = [[plain() for _ in range(4)] for _ in range(60)]
+    bad = [[junk(), junk(), plain(), junk()] if i % 3 else [junk()] * 2 for i in range(60)]
+    lines = [line_quality.line_features("\n".join(text))[:2] for text in good + bad]
+    model = line_quality.fit(lines, [1] * 60 + [0] * 60)
+    mixed = [junk(), junk(), junk(), plain(), plain()]
+    found = line_quality.judge(["\n".join(mixed), "\n".join(mixed[3:]), "\n".join(mixed[:3])], model, 0.5)["content_share"]
+    words = [len(line.split()) for line in mixed]
+    assert math.isclose(found[0], sum(words[3:]) / sum(words)) and found[1] == 1 and found[2] == 0
+
+
 def test_language_model_scores(spark, odd_documents, no_documents):
     texts = [f"{ENGLISH} {i % 7}" for i in range(60)]
     training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -20,7 +20,7 @@ from tidepool.llm.batches import code_points, slices
 SPACES = " \t\n\r\x0b\f"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-N_FEATURES = 9
+N_FEATURES = 10
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, content_share double")
 
@@ -79,10 +79,11 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray, int]:
         seen.add(lines[i])
     chars = (lengths - space)[solid]
     letters = np.maximum(1, (low + high)[solid])
-    features = np.stack([
+    # Longer lines carry more evidence, so their features weigh more.
+    features = np.log1p(n_words)[:, None] / 2 * np.stack([
         np.ones(len(solid)), np.log1p(n_words) / 3, chars / n_words / 10, high[solid] / letters,
         digit[solid] / chars * 3, symbol[solid] / chars * 5, other[solid] / chars * 5,
-        1 - fresh / n_words, again], axis=1)
+        1 - fresh / n_words, again, np.minimum(1, symbol[solid] / n_words) * 2], axis=1)
     return features, n_words, int(again.sum())
 
 
@@ -116,15 +117,17 @@ def viterbi(scores: np.ndarray, steps: np.ndarray, sizes: np.ndarray) -> np.ndar
     return labels
 
 
-def fit(features: list[np.ndarray], labels: list[int], rounds: int = 150, rate: float = 0.2) -> LineModel:
-    """Maximise the likelihood of texts whose lines all carry the text's label."""
+def _climb(rows_x: np.ndarray, truth: np.ndarray, share: np.ndarray, columns: list[np.ndarray], chained: bool,
+           rounds: int = 150, rate: float = 0.2) -> LineModel:
+    """Maximise the likelihood of the line labels ``truth``, each text weighted by its ``share``.
+
+    Unless ``chained``, lines are taken as independent and the steps stay 0.
+    """
     weights, steps = np.zeros(N_FEATURES), np.zeros((2, 2))
-    if len(set(labels)) < 2:
-        return LineModel(weights, steps)
-    sizes = np.array([len(x) for x in features])
-    rows_x, truth = np.concatenate(features), np.repeat(labels, sizes).astype(float)
-    _, columns = _columns(sizes)
-    balance = np.where(truth > 0, 1.0, (truth > 0).sum() / max(1, (truth == 0).sum())) ** 0.5
+    columns = columns if chained else [np.arange(len(truth))]
+    taken = np.zeros((2, 2))
+    for before, rows in zip(columns, columns[1:]):
+        np.add.at(taken, (truth[before[:len(rows)]], truth[rows]), share[rows])
     moments = [np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4)]
     for turn in range(1, rounds + 1):
         unary = np.stack([np.zeros(len(truth)), rows_x @ weights], axis=1)
@@ -135,14 +138,12 @@ def fit(features: list[np.ndarray], labels: list[int], rounds: int = 150, rate:
             behind[before[:len(rows)]] = np.logaddexp.reduce(steps + (unary + behind)[rows][:, None, :], axis=2)
         total = np.logaddexp.reduce(ahead + behind, axis=1)
         content = np.exp(ahead[:, 1] + behind[:, 1] - total)
-        slope_steps = np.zeros((2, 2))
+        slope_steps = taken.copy()
         for before, rows in zip(columns, columns[1:]):
             before = before[:len(rows)]
             pairs = np.exp(ahead[before, :, None] + steps + (unary + behind)[rows][:, None, :] - total[rows, None, None])
-            slope_steps -= (balance[rows, None, None] * pairs).sum(axis=0)
-            for label in (0, 1):
-                slope_steps[label, label] += balance[rows][truth[rows] == label].sum()
-        slope = np.concatenate((rows_x.T @ (balance * (truth - content)), slope_steps.ravel())) / len(truth)
+            slope_steps -= (share[rows, None, None] * pairs).sum(axis=0)
+        slope = np.concatenate((rows_x.T @ (share * (truth - content)), slope_steps.ravel())) / len(truth)
         slope -= 0.001 * np.concatenate((weights, steps.ravel()))
         moments = [0.9 * moments[0] + 0.1 * slope, 0.99 * moments[1] + 0.01 * slope ** 2]
         move = rate * (moments[0] / (1 - 0.9 ** turn)) / (np.sqrt(moments[1] / (1 - 0.99 ** turn)) + 1e-8)
@@ -150,6 +151,43 @@ def fit(features: list[np.ndarray], labels: list[int], rounds: int = 150, rate:
     return LineModel(weights, steps)
 
 
+def agree(lines: np.ndarray, scores: np.ndarray, n_words: np.ndarray, good: bool) -> np.ndarray:
+    """Change the fewest sure line labels so that over half of a text's words carry the text's label."""
+    against = np.flatnonzero(lines != good)
+    against = against[np.argsort(-scores[against] if good else scores[against], kind="stable")]
+    missing = n_words.sum() / 2 - n_words[lines == good].sum()
+    if missing < 0:
+        return lines
+    lines = lines.copy()
+    lines[against[:np.searchsorted(np.cumsum(n_words[against]), missing, "right") + 1]] = good
+    return lines
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], turns: int = 2) -> LineModel:
+    """Learn to label lines from texts (line features, line word counts) of which only the whole is labelled.
+
+    A good text may hold boilerplate and a bad one content, so line labels are
+    estimated in turns.  Lines first take their text's label and are fitted
+    one by one.  Each turn then decodes them anew, corrects them where most of
+    a text would contradict its label, and fits the whole chain to the result.
+    """
+    if len(set(labels)) < 2:
+        return LineModel(np.zeros(N_FEATURES), np.zeros((2, 2)))
+    sizes = np.array([len(x) for x, _ in texts])
+    rows_x, ends = np.concatenate([x for x, _ in texts]), np.cumsum(sizes)
+    truth = np.repeat(np.array(labels, np.int64), sizes)
+    share = np.where(truth > 0, 1.0, truth.sum() / max(1, len(truth) - truth.sum())) ** 0.5
+    _, columns = _columns(sizes)
+    model = _climb(rows_x, truth, share, columns, chained=False)
+    for _ in range(turns):
+        scores = rows_x @ model.weights
+        found = viterbi(scores, model.steps, sizes).astype(np.int64)
+        truth = np.concatenate([agree(found[end - len(x):end], scores[end - len(x):end], n_words, bool(label))
+                                for (x, n_words), label, end in zip(texts, labels, ends)])
+        model = _climb(rows_x, truth, share, columns, chained=True)
+    return model
+
+
 def train_lines(documents: DataFrame, labels: DataFrame, max_documents: int = 3000) -> LineModel:
     """Fit the line model on a sample of documents labelled good (1) or bad (0).
 
@@ -163,9 +201,9 @@ def train_lines(documents: DataFrame, labels: DataFrame, max_documents: int = 30
     rows = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").alias("quality")).collect())
     rows.sort(key=lambda row: row.doc_id)
-    features = [(line_features(row.text)[0], int(row.quality)) for row in rows]
-    features = [(x, label) for x, label in features if len(x)]
-    return fit([x for x, _ in features], [label for _, label in features])
+    texts = [(line_features(row.text)[:2], int(row.quality)) for row in rows]
+    texts = [(lines, label) for lines, label in texts if len(lines[0])]
+    return fit([lines for lines, _ in texts], [label for _, label in texts])
 
 
 def judge(texts: list[str | None], model: LineModel, min_content: float) -> pd.DataFrame:
