@@ -23,6 +23,7 @@ GRAM = 12
 FILTER_BITS = 22
 STEP = 1 << 40
 BLOCK_CHARS = 4_000_000
+MATCHES = 1 << 20
 RESULT = "array<struct<item_id: long, edits: int, start_char: long, end_char: long>>"
 
 
@@ -134,6 +135,29 @@ def align(item: np.ndarray, points: np.ndarray, low: int, high: int) -> tuple[in
     return int(cells[best] // STEP), int(cells[best] % STEP), int(diagonals[best]) + len(item)
 
 
+def count_bands(at: np.ndarray, slot: np.ndarray, block: BenchmarkBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Shared q-grams in each band of diagonals of each item: (``item << 40 | band``, count).
+
+    ``at`` are places in the text, ``slot`` their q-grams in the index.  A
+    q-gram that an item repeats meets each of its places, so matches are
+    expanded and counted a bounded number at a time.
+    """
+    copies = block.first[slot + 1] - block.first[slot]
+    turn = np.cumsum(copies) // MATCHES
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for run in np.split(np.arange(len(at)), np.flatnonzero(np.diff(turn)) + 1):
+        n = copies[run]
+        entry = np.repeat(block.first[slot[run]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = block.owner[entry]
+        band = (np.repeat(at[run], n) - block.place[entry] + block.longest) // (block.budgets[item] + 1)
+        # Any run of `budget + 1` diagonals lies in one of the bands two widths long.
+        found.append(np.unique(np.concatenate((item * (1 << 40) + band + 1, item * (1 << 40) + band)), return_counts=True))
+    bands, back = np.unique(np.concatenate([bands for bands, _ in found]), return_inverse=True)
+    counts = np.zeros(len(bands), np.int64)
+    np.add.at(counts, back, np.concatenate([counts for _, counts in found]))
+    return bands, counts
+
+
 def find_items(texts: list[str | None], block: BenchmarkBlock) -> list[list[dict]]:
     """The benchmark items in each text, with edits and position, in item order."""
     found: list[dict[int, tuple]] = [{} for _ in texts]
@@ -147,21 +171,12 @@ def find_items(texts: list[str | None], block: BenchmarkBlock) -> list[list[dict
         at = np.flatnonzero(block.present[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         slot = np.minimum(np.searchsorted(block.grams, hashes[at]), len(block.grams) - 1)
         hit = block.grams[slot] == hashes[at]
-        at, slot = at[hit], slot[hit]
-        copies = block.first[slot + 1] - block.first[slot]
-        entry = np.repeat(block.first[slot], copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-        item, shift = block.owner[entry], block.longest
-        diagonal = np.repeat(at, copies) - block.place[entry] + shift
-        width = block.budgets[item] + 1
-        band = diagonal // width
-        # Any run of `budget + 1` diagonals lies in one of the bands two widths long.
-        keys = np.concatenate((item * (1 << 40) + band + 1, item * (1 << 40) + band))
-        bands, counts = np.unique(keys, return_counts=True)
+        bands, counts = count_bands(at[hit], slot[hit], block)
         owner = bands >> 40
         enough = counts >= block.needed[owner]
         for i, b in zip(owner[enough].tolist(), (bands[enough] & ((1 << 40) - 1)).tolist()):
             budget = int(block.budgets[i])
-            low = (b - 1) * (budget + 1) - shift
+            low = (b - 1) * (budget + 1) - block.longest
             high = low + 2 * budget + 1
             for k in range(max(0, np.searchsorted(starts, low, "right") - 1),
                            min(len(parts), np.searchsorted(starts, high + budget, "right"))):
