@@ -51,14 +51,27 @@ def read_json_lines(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", TS_FORMAT).json(path)
 
 
+def one_line(df: DataFrame) -> DataFrame:
+    """Write line breaks in text columns as %0A and %0D, and % as %25, so that each row stays one line."""
+    encoded = lambda c: F.replace(F.replace(F.replace(c, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+    return df.withColumns({f.name: encoded(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
+def from_one_line(df: DataFrame) -> DataFrame:
+    """Undo ``one_line``."""
+    decoded = lambda c: F.replace(F.replace(F.replace(c, F.lit("%0A"), F.lit("\n")), F.lit("%0D"), F.lit("\r")), F.lit("%25"), F.lit("%"))
+    return df.withColumns({f.name: decoded(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one stream batch to its own folder.  A replayed batch overwrites
-    the folder it wrote before, so output stays exactly-once."""
-    writer = df.write.mode("overwrite")
+    the folder it wrote before, so output stays exactly-once.  CSV rows take
+    one line each, as ``one_line`` writes them."""
+    writer = (one_line(df) if fmt == "csv" else df).write.mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     elif fmt == "json":

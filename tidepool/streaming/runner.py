@@ -48,13 +48,13 @@ def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """All batch folders under ``root`` with their ``batch_id``; empty when
-    no batch has written yet.  CSV values must not hold line breaks, so that
-    large files can be read in pieces."""
+    no batch has written yet.  CSV rows are one line each, so that large files
+    can be read in pieces."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         reader = spark.read.schema(full)
         if fmt == "csv":
-            return reader.options(**sinks.CSV_OPTIONS).csv(root)
+            return sinks.from_one_line(reader.options(**sinks.CSV_OPTIONS).csv(root))
         if fmt == "json":
             return reader.option("timestampFormat", sinks.TS_FORMAT).json(root)
         return reader.parquet(root)
