@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import sentiment as se
 from tidepool.operators import social as so
+from tidepool.operators import windows
 from tidepool.operators.ranking import global_rank
+from tidepool.operators.windows import step_counts
 from tidepool.sources.tables import POSTS
 
 T0 = datetime(2026, 3, 2, 9, 0, 0, tzinfo=timezone.utc)
@@ -32,6 +34,20 @@ def test_trending_ties_break_by_tag(spark):
     assert [r.rank for r in top] == list(range(1, 11))
 
 
+def test_rare_tags_cost_no_ranking_where_others_stay_ahead(spark):
+    # Four tags in every post, and a new rare one each second.
+    texts = [f"#d #a #c #b #a #rare{i}" + " #burst" * (i % 97 == 0) * 9 for i in range(700)]
+    tokens = so.hashtag_tokens(posts(spark, texts, step=timedelta(seconds=1)))
+    per_step = step_counts(tokens, "received_at", "tag", "1 second")
+    brute = so.trending_tags(so.window_tag_counts(tokens), 3)
+    assert sorted(so.trending_tags_per_step(per_step, 3).collect()) == sorted(brute.collect())
+
+    spans = windows.count_spans(per_step, "tag", "300 seconds", "1 second", by_block=True)
+    parts = windows._cut_to_parts(spans, "300 seconds", "1 second")
+    ranked = windows._contenders(parts, "tag", "300 seconds", "1 second", 3)
+    assert ranked.count() < parts.count() / 4
+
+
 def test_window_counts_match_spark_windows(spark):
     texts = ["#a #b", "#a", "#b #b", "#c", "#a"]
     tokens = so.hashtag_tokens(posts(spark, texts, step=timedelta(seconds=70)))

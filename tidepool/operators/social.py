@@ -46,7 +46,7 @@ def tag_count_spans(tokens: DataFrame, length: str = "300 seconds", slide: str =
 
 def trending_tags_per_step(per_step: DataFrame, k: int = 10, length: str = "300 seconds", slide: str = "1 second") -> DataFrame:
     """As ``trending_tags``, from counts per step and without writing out all windows of all tags."""
-    top = top_spans(count_spans(per_step, "tag", length, slide, by_block=True), "tag", slide, k)
+    top = top_spans(count_spans(per_step, "tag", length, slide, by_block=True), "tag", length, slide, k)
     return spans_to_windows(top, length, slide).select("window_start", "window_end", "rank", "tag", "n")
 
 

@@ -95,20 +95,54 @@ def count_spans(per_step: DataFrame, key: str, length: str, slide: str, by_block
         F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("n")).where("n > 0")
 
 
-def top_spans(spans: DataFrame, key: str, slide: str, k: int) -> DataFrame:
+def top_spans(spans: DataFrame, key: str, length: str, slide: str, k: int) -> DataFrame:
     """The ``k`` highest counts of every window, ties by key, with their ``rank`` from 1.
 
     ``spans`` come from ``count_spans`` with blocks, and so do the result's.
-    Between two neighbouring changes in a block the ranks stay the same, so they
-    are found once for each such stretch and not for each window.
+    Blocks are cut into short parts, and keys that can't reach the top anywhere
+    in a part are left out of it.  Between two neighbouring changes in a part the
+    ranks stay the same, so they are found once for each such stretch and not for
+    each window.
     """
-    edges = spans.groupBy("block").agg(F.array_sort(F.array_union(
-        F.collect_set("first"), F.collect_set(F.col("last") + seconds(slide)))).alias("edges"))
-    stretches = edges.select("block", F.transform("edges", lambda edge, i: F.struct(
-        edge.alias("first"), (F.get("edges", i + 1) - seconds(slide)).alias("last"))).alias("stretches"))
-    within = F.filter("stretches", lambda s: (s["first"] >= F.col("first")) & (s["last"] <= F.col("last")))
-    pieces = spans.join(stretches, "block").select("block", key, "n", F.explode(within).alias("piece"))
-    return top_k(pieces.select("block", "piece.first", "piece.last", key, "n"), ["block", "first"], [F.desc("n"), F.asc(key)], k)
+    part, after_last = Window.partitionBy("block", "part"), F.col("last") + seconds(slide)
+    edges = F.array_sort(F.array_union(F.collect_set("first").over(part), F.collect_set(after_last).over(part)))
+    spans = _contenders(_cut_to_parts(spans, length, slide), key, length, slide, k).withColumn("edges", edges)
+    stretches = F.transform("edges", lambda edge, i: F.struct(
+        edge.alias("first"), (F.get("edges", i + 1) - seconds(slide)).alias("last")))
+    within = F.filter(stretches, lambda s: (s["first"] >= F.col("first")) & (s["last"] <= F.col("last")))
+    pieces = spans.select("block", "part", key, "n", F.explode(within).alias("piece"))
+    return top_k(pieces.select("block", "part", "piece.first", "piece.last", key, "n"),
+                 ["block", "part", "first"], [F.desc("n"), F.asc(key)], k).drop("part")
+
+
+def _part_seconds(length: str, slide: str) -> int:
+    """A tenth of a window's length, in which counts change little."""
+    return seconds(slide) * max(1, seconds(length) // seconds(slide) // 10)
+
+
+def _cut_to_parts(spans: DataFrame, length: str, slide: str) -> DataFrame:
+    """Cut spans at the edges of parts, whose number ``part`` is added."""
+    part_s = _part_seconds(length, slide)
+    parts = F.sequence(F.floor(F.col("first") / part_s), F.floor(F.col("last") / part_s))
+    return spans.select("*", F.explode(parts).alias("part")).withColumns({
+        "first": F.greatest("first", F.col("part") * part_s),
+        "last": F.least("last", (F.col("part") + 1) * part_s - seconds(slide))})
+
+
+def _contenders(spans: DataFrame, key: str, length: str, slide: str, k: int) -> DataFrame:
+    """Leave out keys whose highest count in a part ranks behind the lowest counts of ``k`` others.
+
+    Those ``k`` are ahead in every window of the part, so no window's top is touched.
+    """
+    whole = Window.partitionBy("block", "part", key)
+    covered = F.sum(F.col("last") - F.col("first") + seconds(slide)).over(whole) == _part_seconds(length, slide)
+    spans = spans.withColumns({"_most": F.max("n").over(whole), "_least": F.when(covered, F.min("n").over(whole))})
+    always = spans.where("_least is not null").groupBy("block", "part", key).agg(F.first("_least").alias("_floor"))
+    floors = top_k(always, ["block", "part"], [F.desc("_floor"), F.asc(key)], k).where(F.col("rank") == k).select(
+        "block", "part", "_floor", F.col(key).alias("_floor_key"))
+    ahead = (F.col("_most") > F.col("_floor")) | ((F.col("_most") == F.col("_floor")) & (F.col(key) <= F.col("_floor_key")))
+    return spans.join(floors, ["block", "part"], "left").where(F.col("_floor").isNull() | ahead).select(
+        "block", "part", key, "first", "last", "n")
 
 
 def spans_to_windows(spans: DataFrame, length: str, slide: str) -> DataFrame:

@@ -66,7 +66,7 @@ def trending_tags_stream(posts: DataFrame, output: str, top: str, checkpoint: st
         touched = read_batches(spark, sinks.batch_folder(output, batch_id), STEP_COUNT_SCHEMA).select(blocks).distinct()
         steps = _sum_steps(read_merged(spark, output, STEP_COUNT_SCHEMA))
         spans = count_spans(steps, "tag", length, slide, by_block=True).join(touched, "block", "left_semi")
-        sinks.write_batch(top_spans(spans, "tag", slide, k).select(TOP_SCHEMA.fieldNames()), top, batch_id)
+        sinks.write_batch(top_spans(spans, "tag", length, slide, k).select(TOP_SCHEMA.fieldNames()), top, batch_id)
         if preview_rows:
             written = spans_to_windows(read_batches(spark, sinks.batch_folder(top, batch_id), TOP_SCHEMA), length, slide)
             sinks.preview(written.drop("batch_id").orderBy(F.desc("window_start"), "rank"), preview_rows)
