@@ -1,11 +1,13 @@
+import glob
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, line_dedup, mixing, page_text, sharding, simhash
+from tidepool.llm import decontamination, line_dedup, mixing, page_text, queries, sharding, simhash
 from tidepool.llm.components import connected_components
+from tidepool.session import work_root
 
 
 def smallest_reached(links):
@@ -165,6 +167,18 @@ def test_rows_equal_in_everything_spread_over_the_shards(spark):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 0.03 * sum(sizes) / 8
 
 
+def test_shards_hold_whole_documents(spark, odd_documents, scratch):
+    odd_documents.drop("size", "shard").write.parquet(f"{scratch}/documents.parquet")
+    written = lambda: set(glob.glob(f"{work_root(spark).removeprefix('file:')}/tidepool/sharded/*"))
+    before = written()
+    digest = queries.byte_balanced_shards(spark, scratch)
+    (folder,) = written() - before
+    kept = spark.read.parquet(folder).select("doc_id", "text", "lang", "source")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, odd_documents.select(kept.columns).collect()))
+    assert sorted(map(str, digest.select("doc_id", "size").collect())) == sorted(map(str, odd_documents.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")).collect()))
+
+
 def test_boilerplate_lines(spark, odd_documents, no_documents):
     rows = [(i, f"Subscribe now\nstory {i}\n\nshared by two" if i < 2 else f"Subscribe now \nstory {i}\n", "a") for i in range(10)]
     rows += [(20, "Subscribe now\nlone page", "b"), (21, "Subscribe now", None), (22, None, "a")]

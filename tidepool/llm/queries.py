@@ -45,14 +45,12 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and place of every document among eight shards of near equal bytes."""
-    rows = read(spark, data_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.lit("bytes").alias("law"),
-        sharding.text_order_key().alias("order_key"))
-    sharded = sharding.shard_rows(sharding.saved(rows, "documents"), F.col("order_key"), F.col("size"), 8)
+    """Deal whole documents to eight shards of near equal bytes; size, checksum, shard and place of each."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    sharded = sharding.shard_rows(read(spark, data_dir, "documents"), sharding.text_order_key(), size, 8)
     return sharding.number_rows(sharded).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", size.alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
