@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,15 @@ def test_kmeans_separates_and_assigns_nearest(spark):
     assert sum(sizes.values()) == 31 and all(v > 0 for v in sizes.values())
 
 
+def test_bigram_vectors_need_no_python_workers(spark, capsys):
+    texts = spark.createDataFrame([("",), (None,), ("a",), ("abab" * 30,)], "text string")
+    vectors = cl.with_features(texts)
+    for row in vectors.withColumn("v", cl.bucket_count_array(F.col("text"))).collect():
+        assert row.features.toArray().tolist() == row.v
+    vectors.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_assign_ties_go_to_lowest_cluster(spark):
     texts = spark.createDataFrame([(1, "")], "line_id long, text string")
     centers = [[1.0] + [0.0] * 999, [1.0] + [0.0] * 999, [0.0] * 999 + [1.0]]

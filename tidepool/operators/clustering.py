@@ -12,8 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,8 +72,10 @@ def bucket_count_array(text: Column, num_features: int = NUM_FEATURES) -> Column
 def with_features(df: DataFrame, text_col: str = "text", num_features: int = NUM_FEATURES,
                   features_col: str = "features") -> DataFrame:
     """Add the count vector of a text's hashed bigrams, sparse where most counts are 0."""
-    counted = df.withColumn("_counts", array_to_vector(bucket_count_array(F.col(text_col), num_features)))
-    return VectorAssembler(inputCols=["_counts"], outputCol=features_col).transform(counted).drop("_counts")
+    names = F.coalesce(bigram_buckets(F.col(text_col), num_features), F.array()).cast("array<string>")
+    counter = CountVectorizerModel.from_vocabulary([str(b) for b in range(num_features)], inputCol="_buckets", outputCol="_counts")
+    counted = counter.transform(df.withColumn("_buckets", names))
+    return VectorAssembler(inputCols=["_counts"], outputCol=features_col).transform(counted).drop("_buckets", "_counts")
 
 
 def train_clusters(texts: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = 1,
