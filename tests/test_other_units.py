@@ -57,6 +57,17 @@ def test_kmeans_separates_and_assigns_nearest(spark):
     assert sum(sizes.values()) == 31 and all(v > 0 for v in sizes.values())
 
 
+def test_nearest_center_needs_no_python_workers(spark, capsys):
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(["", None, "a", "abab", "xyz" * 40, "é€😀"])], "line_id long, text string")
+    centers = np.random.default_rng(5).random((3, 1000)) * 2
+    labelled = cl.assign_nearest(texts, centers.tolist())
+    vectors = texts.select("line_id", cl.bucket_count_array(F.col("text")).alias("v")).collect()
+    assert {r.line_id: r.cluster for r in labelled.collect()} == {
+        r.line_id: int(np.argmin(((np.array(r.v) - centers) ** 2).sum(axis=1))) for r in vectors}
+    labelled.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_bigram_vectors_need_no_python_workers(spark, capsys):
     texts = spark.createDataFrame([("",), (None,), ("a",), ("abab" * 30,)], "text string")
     vectors = cl.with_features(texts)

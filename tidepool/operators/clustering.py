@@ -4,11 +4,14 @@ Features are raw counts of a text's overlapping two-character pieces in
 1,000 hash buckets.  A bucket is Spark's ``hash`` (Murmur3, seed 42) of the
 piece modulo 1,000, made non-negative, so bucketing runs in the JVM.  The
 vectors feed ``pyspark.ml.clustering.KMeans``; assignment to the nearest
-center is plain Spark SQL over the saved centers.
+center is plain Spark SQL over the saved centers.  Both keep only the buckets
+that a text has, so their memory doesn't depend on how many rows a task reads.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -152,18 +155,15 @@ def centers_table(centers: list[list[float]], texts: DataFrame,
             .select("cluster", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "center"))
 
 
-def _nearest_center(centers: list[list[float]], num_features: int):
-    matrix = np.asarray(centers, dtype=np.float64)
+def _distance(buckets: Column, center: list[float]) -> Column:
+    """Squared distance between a text and a center, less the text's own squared length.
 
-    @F.pandas_udf(T.IntegerType())
-    def nearest(buckets: pd.Series) -> pd.Series:
-        x = np.zeros((len(buckets), num_features))
-        for row, b in enumerate(buckets):
-            if b is not None and len(b):
-                x[row] = np.bincount(np.asarray(b, dtype=np.int64), minlength=num_features)
-        dist = np.stack([((x - c) ** 2).sum(axis=1) for c in matrix], axis=1)
-        return pd.Series(np.argmin(dist, axis=1).astype(np.int32))
-    return nearest
+    That length is the same for all centers, so each of a text's bigrams only
+    has to look up its bucket in the center.
+    """
+    numbers = F.split(F.lit(" ".join(map(repr, center))), " ").cast("array<double>")
+    shared = F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(numbers, b))
+    return F.lit(math.fsum(x * x for x in center)) - 2 * shared
 
 
 def assign_nearest(df: DataFrame, centers: list[list[float]], num_features: int = NUM_FEATURES,
@@ -171,13 +171,14 @@ def assign_nearest(df: DataFrame, centers: list[list[float]], num_features: int
     """Add ``cluster``: the center at the smallest squared Euclidean distance,
     ties to the lowest cluster number.
 
-    Bucket numbers come from the JVM; a vectorised helper counts them and
-    compares each batch of rows with the k centers.  The centers are
-    model-sized (k x features numbers, independent of the data) and travel
-    with the task like a model's weights.
+    The centers are model-sized (k x features numbers, independent of the
+    data) and travel with the task like a model's weights.
     """
-    nearest = _nearest_center(centers, num_features)
-    return df.withColumn("cluster", nearest(bigram_buckets(F.col(text_col), num_features)))
+    nearest = F.array_min(F.array(*[
+        F.struct(_distance(F.col("_buckets"), [float(x) for x in center]).alias("distance"), F.lit(i).alias("cluster"))
+        for i, center in enumerate(centers)]))
+    buckets = F.coalesce(bigram_buckets(F.col(text_col), num_features), F.array().cast("array<int>"))
+    return df.withColumn("_buckets", buckets).withColumn("cluster", nearest["cluster"]).drop("_buckets")
 
 
 def cluster_terms(labelled: DataFrame, k: int = 10) -> DataFrame:
