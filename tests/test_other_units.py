@@ -11,6 +11,7 @@ from tidepool.operators import clustering as cl
 from tidepool.operators import courses as cs
 from tidepool.operators import keyed as kv
 from tidepool.operators import topics as tp
+from tidepool.plans import clustering as clusters
 from tidepool.plans.clustering import repeatable_sample
 from tidepool.sources.tables import CHAT_EVENTS, COURSES, KV_STORE, KV_WRITES, TOPIC_RECORDS
 
@@ -57,6 +58,11 @@ def test_kmeans_separates_and_assigns_nearest(spark):
     assert sum(sizes.values()) == 31 and all(v > 0 for v in sizes.values())
 
 
+def write_texts(spark, folder):
+    rows = [(i, ("aaaa", "zzzz yyyy", "qwqwqw")[i % 3] * (1 + i % 2)) for i in range(60)]
+    spark.createDataFrame(rows, "line_id long, text string").write.parquet(f"{folder}/training_texts.parquet")
+
+
 def test_nearest_center_needs_no_python_workers(spark, capsys):
     texts = spark.createDataFrame([(i, t) for i, t in enumerate(["", None, "a", "abab", "xyz" * 40, "é€😀"])], "line_id long, text string")
     centers = np.random.default_rng(5).random((3, 1000)) * 2
@@ -77,6 +83,14 @@ def test_bigram_vectors_need_no_python_workers(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_sampled_predictions_need_no_python_workers(spark, scratch, capsys):
+    write_texts(spark, scratch)
+    sampled = clusters.sample_cluster_predictions(spark, scratch, fraction=0.5)
+    assert 0 < sampled.count() < 60
+    sampled.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_assign_ties_go_to_lowest_cluster(spark):
     texts = spark.createDataFrame([(1, "")], "line_id long, text string")
     centers = [[1.0] + [0.0] * 999, [1.0] + [0.0] * 999, [0.0] * 999 + [1.0]]
