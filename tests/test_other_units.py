@@ -91,6 +91,14 @@ def test_sampled_predictions_need_no_python_workers(spark, scratch, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_terms_of_saved_clusters_need_no_python_workers(spark, scratch, capsys):
+    write_texts(spark, scratch)
+    terms = clusters.cluster_terms(spark, scratch)
+    assert {r.word for r in terms.collect()} >= {"zzzz", "aaaa"}
+    terms.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_assign_ties_go_to_lowest_cluster(spark):
     texts = spark.createDataFrame([(1, "")], "line_id long, text string")
     centers = [[1.0] + [0.0] * 999, [1.0] + [0.0] * 999, [0.0] * 999 + [1.0]]
