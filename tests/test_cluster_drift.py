@@ -14,7 +14,7 @@ from tidepool.streaming import drift
 from tidepool.streaming.runner import read_batches
 
 
-def test_centers_follow_the_messages(spark, scratch):
+def test_centers_follow_the_messages(spark, scratch, capsys):
     model, landing, messages, steps, checkpoint = (os.path.join(scratch, n) for n in ("model", "landing", "messages", "steps", "checkpoint"))
     texts = spark.createDataFrame([("aaaa",), ("aaaaa",), ("bcbcbc",), ("bcbc",), ("xyzxyz",)], "text string")
     with pytest.raises(FileNotFoundError):
@@ -47,3 +47,6 @@ def test_centers_follow_the_messages(spark, scratch):
             row = found[date(2026, 3, day), i]
             assert row.messages == len(own) and np.isclose(row.weight, weight) and np.allclose(row.center, state[i][1])
     assert np.allclose(drift.moved_centers(spark, steps), [c for _, c in state])
+    capsys.readouterr()
+    cl.assign_nearest(read_batches(spark, messages, drift.MESSAGE_SCHEMA), drift.moved_centers(spark, steps)).explain()
+    assert "Python" not in capsys.readouterr().out
