@@ -3,9 +3,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidepool.llm import decontamination, line_dedup, mixing, page_text, queries, sharding, simhash
+from tidepool.llm.batches import BATCH_BYTES
 from tidepool.llm.components import connected_components
 from tidepool.session import work_root
 
@@ -222,3 +224,13 @@ def test_main_text_of_pages(spark):
     assert (found[2].text, found[3].text) == ("Story one", "Story two")
     assert (found[4].text, found[5].text, found[6].text, found[None].text) == ("", "just text < 5 & more", "no url", "no id")
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_workers_a_few_at_a_time(spark, odd_documents):
+    texts = spark.range(0, 10_000, 1, 1).select(F.repeat(F.lit("ab"), 2000).alias("text"))
+    held = F.pandas_udf(lambda batch: pd.Series([int(batch.str.len().sum())] * len(batch)), "long")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for operator in (simhash.near_duplicates, lambda docs: decontamination.drop_leaking(docs, docs.selectExpr("doc_id as item_id", "text"))):
+        spark.conf.unset(setting)
+        operator(odd_documents)
+        assert texts.select(held("text").alias("held")).agg(F.max("held")).first()[0] <= BATCH_BYTES + 4000

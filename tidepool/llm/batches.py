@@ -6,8 +6,19 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 SLICE_CHARS = 1 << 18
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers at most 4 MB at a time, or one longer text.
+
+    Spark's own limit is 10,000 rows, so a batch would grow with the texts, in
+    the executor and again in each of its workers, which keep the memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def slices(texts: Sequence[str], budget: int = SLICE_CHARS) -> Iterator[range]:

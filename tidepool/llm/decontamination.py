@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.batches import code_points, folded_letters_digits, slices
+from tidepool.llm.batches import code_points, folded_letters_digits, limit_batches, slices
 
 GRAM = 12
 FILTER_BITS = 22
@@ -208,6 +208,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float
     Case, punctuation and white space do not matter.  An empty benchmark finds
     nothing.
     """
+    limit_batches(documents.sparkSession)
     nothing = documents.select("doc_id", F.lit(None).cast(RESULT).alias("hits")).where("false")
     hits = nothing
     for block in benchmark_blocks(benchmark, max_edit_share):
@@ -217,6 +218,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.06) -> DataFrame:
     """The documents that contain no benchmark item."""
+    limit_batches(documents.sparkSession)
     for block in benchmark_blocks(benchmark, max_edit_share):
         marked = documents.select(F.struct("*").alias("row"), items_in(F.col("text"), block).alias("hits"))
         documents = marked.where(F.size("hits") == 0).select("row.*")

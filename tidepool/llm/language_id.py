@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.batches import SLICE_CHARS, code_points, folded_letters, slices
+from tidepool.llm.batches import SLICE_CHARS, code_points, folded_letters, limit_batches, slices
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
@@ -68,6 +68,7 @@ def train_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageMode
     per language and bucket, so the driver receives at most 32,768 sums per
     language whatever the corpus size.  No usable row gives an empty model.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
     sums = (rows.mapInPandas(_count_trigrams, "lang string, bucket long, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
@@ -174,5 +175,6 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Rows whose text is in a known language or a mixture of them; with an empty model, those with a letter."""
     if not model.languages:
         return documents.where(F.col("text").rlike("\\p{L}"))
+    limit_batches(documents.sparkSession)
     found = documents.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
     return found.where(F.col("found.lang") != UNDETERMINED).select("row.*")

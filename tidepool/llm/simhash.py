@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.batches import limit_batches
 from tidepool.llm.components import connected_components
 from tidepool.llm.tables import saved
 
@@ -84,6 +85,7 @@ def _grouped(documents: DataFrame, width: int, max_distance: int) -> tuple[DataF
 
     A group goes by a fingerprint, so it has a name even if none of its rows has a doc_id.
     """
+    limit_batches(documents.sparkSession)
     rows = saved(documents.select("doc_id", fingerprint_of(F.col("text"), width).alias("fingerprint")), "fingerprints")
     firsts = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
     groups = saved(connected_components(near_fingerprints(firsts, max_distance))
