@@ -59,6 +59,14 @@ def test_window_counts_match_spark_windows(spark):
     assert ours.where("n <= 0").count() == 0
 
 
+def test_only_the_high_counts_of_a_tag_are_ranked(spark):
+    end = windows._part_seconds("300 seconds", "1 second") - 1
+    spans = [(0, 0, tag, 0, end, 3) for tag in ("#a", "#b", "#c")] + [(0, 0, "#d", 0, 9, 5), (0, 0, "#d", 10, end, 1)]
+    spans = spark.createDataFrame(spans, "block long, part long, tag string, first long, last long, n long")
+    kept = windows._contenders(spans, "tag", "300 seconds", "1 second", 3)
+    assert {tuple(r) for r in kept.select("tag", "n").collect()} == {("#a", 3), ("#b", 3), ("#c", 3), ("#d", 5)}
+
+
 def test_global_rank_matches_single_partition_rank(spark):
     df = spark.range(0, 5000).select((F.col("id") % 37).alias("n"), F.col("id").cast("string").alias("tag"))
     ours = global_rank(df, [F.desc("n"), F.asc("tag")], partitions=7)

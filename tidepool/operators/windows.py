@@ -99,25 +99,28 @@ def top_spans(spans: DataFrame, key: str, length: str, slide: str, k: int) -> Da
     """The ``k`` highest counts of every window, ties by key, with their ``rank`` from 1.
 
     ``spans`` come from ``count_spans`` with blocks, and so do the result's.
-    Blocks are cut into short parts, and keys that can't reach the top anywhere
+    Blocks are cut into short parts, and counts that can't reach the top anywhere
     in a part are left out of it.  Between two neighbouring changes in a part the
     ranks stay the same, so they are found once for each such stretch and not for
     each window.
     """
-    part, after_last = Window.partitionBy("block", "part"), F.col("last") + seconds(slide)
-    edges = F.array_sort(F.array_union(F.collect_set("first").over(part), F.collect_set(after_last).over(part)))
-    spans = _contenders(_cut_to_parts(spans, length, slide), key, length, slide, k).withColumn("edges", edges)
-    stretches = F.transform("edges", lambda edge, i: F.struct(
-        edge.alias("first"), (F.get("edges", i + 1) - seconds(slide)).alias("last")))
-    within = F.filter(stretches, lambda s: (s["first"] >= F.col("first")) & (s["last"] <= F.col("last")))
-    pieces = spans.select("block", "part", key, "n", F.explode(within).alias("piece"))
+    spans = _contenders(_cut_to_parts(spans, length, slide), key, length, slide, k)
+    parts = spans.groupBy("block", "part").agg(F.collect_list(F.struct("first", "last", key, "n")).alias("spans"))
+    after_last = F.transform("spans.last", lambda last: last + seconds(slide))
+    parts = parts.withColumn("edges", F.array_sort(F.array_union("spans.first", after_last)))
+    stretches = F.transform("edges", lambda edge, i: F.named_struct(
+        F.lit("first"), edge, F.lit("last"), F.get("edges", i + 1) - seconds(slide)))
+    spans = parts.select("block", "part", "edges", stretches.alias("stretches"), F.inline("spans"))
+    begin = F.array_position("edges", F.col("first")).cast("int")
+    end = F.array_position("edges", F.col("last") + seconds(slide)).cast("int")
+    pieces = spans.select("block", "part", key, "n", F.explode(F.slice("stretches", begin, end - begin)).alias("piece"))
     return top_k(pieces.select("block", "part", "piece.first", "piece.last", key, "n"),
                  ["block", "part", "first"], [F.desc("n"), F.asc(key)], k).drop("part")
 
 
 def _part_seconds(length: str, slide: str) -> int:
-    """A tenth of a window's length, in which counts change little."""
-    return seconds(slide) * max(1, seconds(length) // seconds(slide) // 10)
+    """A fifth of a window's length, in which counts change little."""
+    return seconds(slide) * max(1, seconds(length) // seconds(slide) // 5)
 
 
 def _cut_to_parts(spans: DataFrame, length: str, slide: str) -> DataFrame:
@@ -130,18 +133,19 @@ def _cut_to_parts(spans: DataFrame, length: str, slide: str) -> DataFrame:
 
 
 def _contenders(spans: DataFrame, key: str, length: str, slide: str, k: int) -> DataFrame:
-    """Leave out keys whose highest count in a part ranks behind the lowest counts of ``k`` others.
+    """Leave out spans that rank behind the lowest counts of ``k`` other keys in their part.
 
-    Those ``k`` are ahead in every window of the part, so no window's top is touched.
+    Those ``k`` are ahead in every window of the part, so no window's top is
+    touched.  Their last count, one row per part, travels to every task, so
+    that only the spans that stay are shuffled.
     """
-    whole = Window.partitionBy("block", "part", key)
-    covered = F.sum(F.col("last") - F.col("first") + seconds(slide)).over(whole) == _part_seconds(length, slide)
-    spans = spans.withColumns({"_most": F.max("n").over(whole), "_least": F.when(covered, F.min("n").over(whole))})
-    always = spans.where("_least is not null").groupBy("block", "part", key).agg(F.first("_least").alias("_floor"))
+    covered = F.sum(F.col("last") - F.col("first") + seconds(slide))
+    always = spans.groupBy("block", "part", key).agg(F.min("n").alias("_floor"), covered.alias("_covered")).where(
+        F.col("_covered") == _part_seconds(length, slide))
     floors = top_k(always, ["block", "part"], [F.desc("_floor"), F.asc(key)], k).where(F.col("rank") == k).select(
         "block", "part", "_floor", F.col(key).alias("_floor_key"))
-    ahead = (F.col("_most") > F.col("_floor")) | ((F.col("_most") == F.col("_floor")) & (F.col(key) <= F.col("_floor_key")))
-    return spans.join(floors, ["block", "part"], "left").where(F.col("_floor").isNull() | ahead).select(
+    ahead = (F.col("n") > F.col("_floor")) | ((F.col("n") == F.col("_floor")) & (F.col(key) <= F.col("_floor_key")))
+    return spans.join(F.broadcast(floors), ["block", "part"], "left").where(F.col("_floor").isNull() | ahead).select(
         "block", "part", key, "first", "last", "n")
 
 
