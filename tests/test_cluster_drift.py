@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import clustering as cl
-from tidepool.sources.tables import SCHEMAS
+from tidepool.sources.tables import SCHEMAS, small_table
 from tidepool.streaming import drift
 from tidepool.streaming.runner import read_batches
 
@@ -50,3 +50,18 @@ def test_centers_follow_the_messages(spark, scratch, capsys):
     capsys.readouterr()
     cl.assign_nearest(read_batches(spark, messages, drift.MESSAGE_SCHEMA), drift.moved_centers(spark, steps)).explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_small_tables_start_no_python_workers(spark, scratch, capsys):
+    steps = os.path.join(scratch, "steps")
+    drift._save(spark, steps, None, [(0, 0, 2.0, [1.0, 0.5]), (1, 0, 0.0, [0.0, 0.0])])
+    assert [tuple(r) for r in drift._step(spark, steps, drift.START).drop("batch_id").sort("cluster").collect()] == [
+        (None, 0, 0, 2.0, [1.0, 0.5]), (None, 1, 0, 0.0, [0.0, 0.0])]
+    texts = spark.createDataFrame([("aaaa",)], "text string").localCheckpoint()
+    for table in (small_table(spark, [(date(2026, 3, 2), 0, 1, 1.0, [1.0])], drift.STEP_SCHEMA),
+                  read_batches(spark, os.path.join(scratch, "none"), drift.STEP_SCHEMA)):
+        capsys.readouterr()
+        table.explain()
+        assert "LocalTableScan" in capsys.readouterr().out
+    centers = cl.centers_table([[0.0] * cl.NUM_FEATURES], texts)
+    assert [(r.cluster, r.size) for r in centers.collect()] == [(0, 1)]

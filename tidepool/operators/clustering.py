@@ -24,11 +24,16 @@ from pyspark.sql import types as T
 from tidepool.functions.numbers import bucket
 from tidepool.functions.text import char_bigrams as _char_bigrams
 from tidepool.operators.ranking import top_k
+from tidepool.sources.tables import small_table
 
 NUM_FEATURES = 1000
 K = 3
 MAX_ITER = 20
 
+CENTER_SCHEMA = T.StructType([
+    T.StructField("cluster", T.IntegerType()), T.StructField("center", T.ArrayType(T.DoubleType())),
+])
+
 
 def char_bigrams(texts: DataFrame, id_col: str = "line_id") -> DataFrame:
     return texts.select(id_col, _char_bigrams(F.col("text")).alias("bigrams"))
@@ -148,7 +153,7 @@ def centers_table(centers: list[list[float]], texts: DataFrame,
                   num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per cluster: its center and how many texts are nearest to it."""
     spark = texts.sparkSession
-    center_df = spark.createDataFrame(list(enumerate(centers)), "cluster INT, center ARRAY<DOUBLE>")
+    center_df = small_table(spark, list(enumerate(centers)), CENTER_SCHEMA)
     sizes = (assign_nearest(texts.select("text"), centers, num_features)
              .groupBy("cluster").agg(F.count(F.lit(1)).alias("size")))
     return (center_df.join(sizes, "cluster", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import clustering as cl
 from tidepool.session import work_root
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, small_table
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 7
@@ -65,8 +65,7 @@ def train_or_load_clusters(spark: SparkSession, data_dir: str | None = None,
         path = fit_and_save(spark, data_dir, model_path)
         return cl.centers_table(cl.model_centers(cl.load_clusters(path)), _texts(spark, data_dir))
     centers = cl.model_centers(cl.load_clusters(model_path))
-    return spark.createDataFrame([(i, c) for i, c in enumerate(centers)],
-                                 "cluster INT, center ARRAY<DOUBLE>")
+    return small_table(spark, list(enumerate(centers)), cl.CENTER_SCHEMA)
 
 
 def _saved_centers(spark: SparkSession, data_dir: str, model_path: str | None) -> list[list[float]]:

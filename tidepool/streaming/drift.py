@@ -19,7 +19,7 @@ from tidepool.operators import chat as ch
 from tidepool.operators import clustering as cl
 from tidepool.plans.clustering import saved_model
 from tidepool.session import new_run_dir, use_utc
-from tidepool.sources.tables import read_table, stream_table
+from tidepool.sources.tables import read_table, small_table, stream_table
 from tidepool.streaming.runner import each_batch, read_batches, start
 
 DECAY = 0.9
@@ -105,7 +105,7 @@ def _step(spark: SparkSession, steps: str, number: int) -> DataFrame:
 
 
 def _save(spark: SparkSession, steps: str, day: date | None, clusters: list[tuple]) -> None:
-    rows = spark.createDataFrame([(day, *cluster) for cluster in clusters], STEP_SCHEMA)
+    rows = small_table(spark, [(day, *cluster) for cluster in clusters], STEP_SCHEMA)
     sinks.write_batch(rows.coalesce(1), steps, day.toordinal() if day else START)
 
 
