@@ -163,6 +163,24 @@ def test_probabilities_of_words_within_classes_sum_to_one():
         assert math.isclose(np.exp(model.log_probabilities(stream, table)[::3]).sum(), 1, rel_tol=1e-3)
 
 
+def test_normalisers_are_kept_for_contexts_seen_before(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = np.ones(neural_lm.N_OUTPUTS)
+    tops = np.concatenate((np.arange(neural_lm.N_OUTPUTS), np.full(50, neural_lm.N_WORDS)))
+    model = neural_lm.LogBilinear(sizes, neural_lm.class_trees(tops, np.ones(len(tops))))
+    model.own[:] = rng.normal(0, 1, model.own.shape)
+    for scale in (1, 300):
+        guess = rng.normal(0, scale, (40, neural_lm.DIMENSIONS)).astype(np.float32)
+        scores = guess.astype(float) @ model.target.T.astype(float) + model.bias
+        assert np.allclose(model.normalisers(guess), np.logaddexp.reduce(scores, axis=1), rtol=1e-4, atol=1e-4)
+    stream, table, recent = rng.integers(0, len(tops), 5000), model.context_normalisers(), neural_lm.recent_contexts()
+    asked, compute = [], model.normalisers
+    monkeypatch.setattr(model, "normalisers", lambda guess: asked.append(len(guess)) or compute(guess))
+    first, second = (model.log_probabilities(stream, table, recent) for _ in range(2))
+    assert np.allclose(first, second, atol=1e-5) and np.allclose(first, model.log_probabilities(stream, table), atol=1e-5)
+    assert asked[1] < asked[0] / 10 and asked[2] == asked[0]
+
+
 def test_context_decides_among_words_past_the_most_frequent(spark):
     """Words of two topics, all with the same ending, where a text keeps to one topic."""
     rng = random.Random(4)

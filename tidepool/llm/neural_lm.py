@@ -44,6 +44,9 @@ BATCH = 4096
 CACHED_WORDS = 100_000
 MAX_HELD = 400_000
 CONTEXTS = 128
+GUESSES = 16
+SAFE_SCORE = 60
+RECENT = (1 << 20) - 3
 PLACES = 1 << 20
 OWN_START = 0.1
 
@@ -303,18 +306,26 @@ class LogBilinear:
     def normalisers(self, guess: np.ndarray) -> np.ndarray:
         """The log normaliser of each context, by matrix products over a few contexts at a time."""
         out, shares, targets = np.empty(len(guess), np.float32), np.exp(self.bias), np.ascontiguousarray(self.target.T)
-        for at in range(0, len(guess), CONTEXTS):
-            scores = guess[at:at + CONTEXTS] @ targets
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
+        # No score exceeds the product of both lengths; small ones need no shift before their exponentials.
+        lengths = np.sqrt(np.einsum("ij,ij->i", guess, guess)) * np.sqrt(np.einsum("ij,ij->i", self.target, self.target).max())
+        held = np.empty((GUESSES, N_OUTPUTS), np.float32)
+        for at in range(0, len(guess), GUESSES):
+            some = guess[at:at + GUESSES]
+            scores = np.matmul(some, targets, out=held[:len(some)])
+            top = 0
+            if lengths[at:at + GUESSES].max() > SAFE_SCORE:
+                top = scores.max(axis=1)
+                scores -= top[:, None]
             np.exp(scores, out=scores)
-            out[at:at + CONTEXTS] = np.log(scores @ shares) + top[:, 0]
+            out[at:at + GUESSES] = np.log(scores @ shares) + top
         return out
 
-    def log_probabilities(self, stream: np.ndarray, table: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, stream: np.ndarray, table: np.ndarray,
+                          recent: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
         """Of every output from the third on, given the two before it.
 
         ``table`` has the normalisers of all contexts without words of a class.
+        ``recent``, from ``recent_contexts``, keeps some of the others for later calls.
         """
         given, following, one, two = self.given(stream), self.trees.tops[stream[2:]], stream[1:-1], stream[:-2]
         guess = given[1:-1] * self.near + given[:-2] * self.far
@@ -322,13 +333,23 @@ class LogBilinear:
         listed = (one < N_OUTPUTS) & (two < N_OUTPUTS)
         out[listed] -= table[one[listed], two[listed]]
         others = np.flatnonzero(~listed)
-        _, first, places = np.unique(one[others] * len(self.trees.tops) + two[others], return_index=True, return_inverse=True)
-        out[others] -= self.normalisers(guess[others[first]])[places]
+        contexts, first, places = np.unique(one[others] * len(self.trees.tops) + two[others], return_index=True, return_inverse=True)
+        known, values = recent or recent_contexts()
+        slots = contexts % RECENT
+        found, new = values[slots], np.flatnonzero(known[slots] != contexts)
+        found[new] = self.normalisers(guess[others[first[new]]])
+        known[slots[new]], values[slots[new]] = contexts[new], found[new]
+        out[others] -= found[places]
         rows, nodes, sides = self.trees.steps(stream[2:])
         leaning = np.einsum("ij,ij->i", guess[rows], self.own[self.n_own + nodes]) + self.trees.odds[nodes]
         return out + np.bincount(rows, np.log(_sigmoid(sides * leaning)), len(out))
 
 
+def recent_contexts() -> tuple[np.ndarray, np.ndarray]:
+    """Room for the numbers of about a million contexts and their normalisers; a newer one takes an older one's place."""
+    return np.full(RECENT, -1, np.int64), np.zeros(RECENT, np.float32)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     np.clip(x, -30, 30, out=x)
     np.negative(x, out=x)
@@ -393,7 +414,7 @@ def train_model(texts: DataFrame, words: Vocabulary) -> LogBilinear:
 def _score(batches: Iterator[pd.DataFrame], words: Broadcast, model: Broadcast) -> Iterator[pd.DataFrame]:
     """Sum up what a task knows of each text; list its rare words, whose counts are elsewhere."""
     known, (trained, table) = words.value, model.value
-    end = known.look_up([END])[1]
+    end, recent = known.look_up([END])[1], recent_contexts()
     log_count = np.log10(known.counts + 0.5)
     log_leaf = np.log10(known.leaf_sizes)
     for batch in batches:
@@ -402,7 +423,7 @@ def _score(batches: Iterator[pd.DataFrame], words: Broadcast, model: Broadcast)
             tokens = [tokens_of(texts[i]) for i in part]
             found = [known.look_up(own) for own in tokens]
             stream = np.concatenate([piece for _, outputs in found for piece in (end, end, outputs)])
-            chosen = trained.log_probabilities(stream, table) / np.log(10)
+            chosen = trained.log_probabilities(stream, table, recent) / np.log(10)
             at = 0
             for own, (ranks, outputs) in zip(tokens, found):
                 choices = float(chosen[at:at + len(own)].sum() - log_leaf[outputs].sum())
