@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -181,6 +182,25 @@ def test_normalisers_are_kept_for_contexts_seen_before(monkeypatch):
     assert asked[1] < asked[0] / 10 and asked[2] == asked[0]
 
 
+def test_trained_model_reaches_the_driver_in_little_memory(spark):
+    words = [b"w%d" % i for i in random.Random(6).sample(range(20_000), 20_000)]
+    totals = Counter(neural_lm.word_class(word) for word in words)
+    known = neural_lm.vocabulary([(word, 40) for word in words], {i: (40 * n, n) for i, n in totals.items()})
+    texts = spark.createDataFrame([(b" ".join(words).decode(),)] * 2, "text string").coalesce(1)
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    tracemalloc.start()
+    try:
+        model = neural_lm.train_model(texts, known)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(setting, before)
+    assert len(model.own) > 30_000 and model.own.any(axis=1).mean() > 0.9
+    assert peak < 10 * (model.own.nbytes + model.flat.nbytes)
+
+
 def test_context_decides_among_words_past_the_most_frequent(spark):
     """Words of two topics, all with the same ending, where a text keeps to one topic."""
     rng = random.Random(4)

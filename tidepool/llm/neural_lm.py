@@ -47,8 +47,9 @@ CONTEXTS = 128
 GUESSES = 16
 SAFE_SCORE = 60
 RECENT = (1 << 20) - 3
-PLACES = 1 << 20
+PLACES = 1 << 16
 OWN_START = 0.1
+VALUES = [f"value_{i}" for i in range(DIMENSIONS)]
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -196,8 +197,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     ending = F.crc32(F.expr("substring(token, -2, 2)")) % N_CLASSES + N_WORDS
     totals = counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     own = F.col("n") >= least_own_count(sum(row["n"] for row in totals))
-    frequent = counts.where((level >= least) | own).toPandas().sort_values(["n", "token"], ascending=[False, True])
-    return vocabulary(list(zip(map(bytes, frequent["token"]), frequent["n"].tolist())),
+    frequent = counts.where((level >= least) | own).select("token", "n").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    return vocabulary(list(zip(frequent["token"].to_pylist(), frequent["n"].to_pylist())),
                       {row["class"]: (row["n"], row["distinct"]) for row in totals})
 
 
@@ -364,7 +365,7 @@ def _scatter(rows: np.ndarray, values: np.ndarray, size: int = N_OUTPUTS) -> np.
 
 
 def _train(batches: Iterator[pd.DataFrame], words: Broadcast) -> Iterator[pd.DataFrame]:
-    """Train on a task's texts in one pass; yield every parameter it changed with the task's number of tokens."""
+    """Train on a task's texts in one pass; yield every vector it changed with the task's number of tokens."""
     known: Vocabulary = words.value
     model, rng, seen = LogBilinear(known.class_sizes, known.trees), np.random.default_rng(5), 0
     end = known.look_up([END])[1]
@@ -386,11 +387,12 @@ def _train(batches: Iterator[pd.DataFrame], words: Broadcast) -> Iterator[pd.Dat
         model.learn(np.concatenate(waiting), rng)
         seen += held - 2
     if seen:
-        values = np.concatenate((model.flat, model.own.ravel()))
-        changed = np.flatnonzero(np.concatenate((np.ones(len(model.flat), bool), model.own.ravel() != 0)))
+        shared = model.flat.reshape(-1, DIMENSIONS)
+        vectors = np.concatenate((shared, model.own))
+        changed = np.flatnonzero(np.concatenate((np.ones(len(shared), bool), model.own.any(axis=1))))
         for at in range(0, len(changed), PLACES):
             places = changed[at:at + PLACES]
-            yield pd.DataFrame({"place": places, "value": values[places].astype(float) * seen, "weight": float(seen)})
+            yield pd.DataFrame(vectors[places].astype(float) * seen, columns=VALUES).assign(place=places, weight=float(seen))
 
 
 def train_model(texts: DataFrame, words: Vocabulary) -> LogBilinear:
@@ -398,17 +400,19 @@ def train_model(texts: DataFrame, words: Vocabulary) -> LogBilinear:
 
     Every task starts from the same values, so the average is a model of its
     own.  A word within a class is averaged over the tasks that met it.  Without texts the model keeps its first values.
+    The driver receives the averages as Arrow columns with a row for each vector, little more than the model's own size.
     """
     shared = texts.sparkSession.sparkContext.broadcast(words)
-    parts = texts.select("text").mapInPandas(lambda batches: _train(batches, shared), "place long, value double, weight double")
-    means = parts.groupBy("place").agg((F.sum("value") / F.sum("weight")).cast("float").alias("value")).toPandas()
+    parts = texts.select("text").mapInPandas(
+        lambda batches: _train(batches, shared), ", ".join(f"{name} double" for name in [*VALUES, "weight"]) + ", place long")
+    means = parts.groupBy("place").agg(*[(F.sum(name) / F.sum("weight")).cast("float").alias(name) for name in VALUES]).toArrow()
     model = LogBilinear(words.class_sizes, words.trees)
-    if means.empty:
+    if not means.num_rows:
         return model
-    values = np.zeros(len(model.flat) + model.own.size, np.float32)
-    values[means["place"]] = means["value"]
-    flat, own = np.split(values, [len(model.flat)])
-    return LogBilinear(words.class_sizes, words.trees, flat, own.reshape(-1, DIMENSIONS))
+    n_shared = len(model.flat) // DIMENSIONS
+    vectors = np.zeros((n_shared + len(model.own), DIMENSIONS), np.float32)
+    vectors[means["place"].to_numpy()] = np.column_stack([means[name].to_numpy() for name in VALUES])
+    return LogBilinear(words.class_sizes, words.trees, vectors[:n_shared].ravel(), vectors[n_shared:])
 
 
 def _score(batches: Iterator[pd.DataFrame], words: Broadcast, model: Broadcast) -> Iterator[pd.DataFrame]:
